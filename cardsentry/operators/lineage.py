@@ -1,14 +1,17 @@
-"""Cutting lineage for iterative jobs.
+"""Cutting lineage for multi-step jobs.
 
-Iterative steps (the fixpoint of file acceptance, day-by-day replays) would grow
-their logical plans without bound.  ``materialize`` writes a DataFrame to the
-cluster's shared checkpoint folder (``spark.checkpoint.dir``) and returns a
-DataFrame reading it back, so later steps start from stored data that survives the
-loss of any executor.
+Iterative and multi-step jobs (the acceptance fixpoint of files, the warehouse
+loads, day-by-day replays) would otherwise recompute or grow their plans.
+``materialize`` writes a DataFrame once as Parquet into the cluster's shared
+checkpoint folder (``spark.checkpoint.dir``) and returns a DataFrame reading it
+back, so later steps start from stored data that survives the loss of any executor
+and the data is computed exactly once.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,6 +31,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Reliable eager checkpoint of ``df`` in the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` once to the shared checkpoint folder and read it back."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/cardsentry-stage/{uuid.uuid4().hex}"
+    df.write.mode("error").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

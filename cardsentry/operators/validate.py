@@ -51,7 +51,13 @@ def _files(manifest: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
 def _repeated_id_status(
     lines: DataFrame, files: DataFrame, file_local: DataFrame, known_ids: DataFrame | None
 ) -> DataFrame:
-    """Repeated (file, id) pairs with ``resolved``: an earlier accepted file holds the id."""
+    """Repeated (file, id) pairs with ``resolved``: an earlier accepted file holds the id.
+
+    Most pairs are decided at once: resolved when an earlier holder is certainly
+    accepted (no line problem, no repeated new id, a real date), unresolved when no
+    earlier holder could be accepted at all.  Only pairs whose earlier holders are
+    themselves undecided go through the fixpoint rounds.
+    """
     pairs = (
         lines.where(F.col("transaction_id").isNotNull())
         .groupBy("file_id", "transaction_id")
@@ -63,51 +69,90 @@ def _repeated_id_status(
         pairs = pairs.join(
             known_ids.select(F.col("trans_id").alias("transaction_id")), "transaction_id", "left_anti"
         )
-    pairs = materialize(pairs)
-    empty = pairs.limit(1).count() == 0
-    if empty:
-        return pairs.withColumn("resolved", F.lit(True))
-
     keyed_files = files.select("file_id", order_key().alias("_okey"), "file_date")
-    holders = materialize(
+    dup_files = pairs.select("file_id").distinct().withColumn("_dup", F.lit(True))
+    status = (
+        keyed_files.join(file_local, "file_id", "left")
+        .join(dup_files, "file_id", "left")
+        .select(
+            "file_id",
+            "_okey",
+            (
+                F.col("file_date").isNotNull()
+                & F.col("local_rank").isNull()
+                & F.col("_dup").isNull()
+            ).alias("_certain"),
+            (
+                F.col("file_date").isNotNull()
+                & F.col("local_rank").isNull()
+                & F.col("_dup").isNotNull()
+            ).alias("_candidate"),
+        )
+    )
+    holders = (
         lines.select("file_id", "transaction_id")
         .join(pairs.select("transaction_id").distinct(), "transaction_id", "left_semi")
         .distinct()
-        .join(keyed_files, "file_id")
+        .join(status, "file_id")
+        .select(
+            "transaction_id",
+            F.col("file_id").alias("_hfile"),
+            F.col("_okey").alias("_hokey"),
+            "_certain",
+            "_candidate",
+        )
     )
-    pairs = pairs.join(keyed_files, "file_id")
-
-    # Files accepted for sure: no line problem, no unresolved repeated id, a real date.
-    local_ok = file_local.where(F.col("local_rank").isNull()).select("file_id")
-    dup_files = pairs.select("file_id").distinct()
-    certain = (
-        keyed_files.where(F.col("file_date").isNotNull())
-        .join(local_ok, "file_id")
-        .join(dup_files, "file_id", "left_anti")
-        .select("file_id")
+    keyed_pairs = pairs.join(status.select("file_id", "_okey"), "file_id")
+    earlier = keyed_pairs.join(holders, "transaction_id").where(F.col("_hokey") < F.col("_okey"))
+    decided = materialize(
+        keyed_pairs.join(
+            earlier.groupBy("file_id", "transaction_id").agg(
+                F.bool_or("_certain").alias("_any_certain"),
+                F.bool_or("_candidate").alias("_any_candidate"),
+            ),
+            ["file_id", "transaction_id"],
+            "left",
+        ).select(
+            "file_id",
+            "transaction_id",
+            "_okey",
+            F.when(F.coalesce(F.col("_any_certain"), F.lit(False)), F.lit(True))
+            .when(~F.coalesce(F.col("_any_candidate"), F.lit(False)), F.lit(False))
+            .alias("resolved"),
+        )
     )
-    candidates = (
-        dup_files.join(local_ok, "file_id")
-        .join(keyed_files.where(F.col("file_date").isNotNull()).select("file_id"), "file_id")
+    if decided.where(F.col("resolved").isNull()).limit(1).count() == 0:
+        return decided.select("file_id", "transaction_id", "resolved")
+
+    # Fixpoint over the undecided pairs: accept a candidate file once each of its
+    # repeated ids has an earlier accepted holder; repeat until nothing changes.
+    certain = status.where("_certain").select("file_id")
+    candidates = status.where("_candidate").select("file_id")
+    cand_holders = materialize(
+        holders.where("_certain OR _candidate").select(
+            "transaction_id", F.col("_hfile").alias("file_id"), "_hokey"
+        )
     )
 
     def resolve(accepted: DataFrame) -> DataFrame:
-        earliest = (
-            holders.join(accepted, "file_id", "left_semi")
+        first = (
+            cand_holders.join(accepted, "file_id", "left_semi")
             .groupBy("transaction_id")
-            .agg(F.min("_okey").alias("_first"))
+            .agg(F.min("_hokey").alias("_first"))
         )
-        return pairs.join(earliest, "transaction_id", "left").withColumn(
-            "resolved", F.coalesce(F.col("_first") < F.col("_okey"), F.lit(False))
+        return decided.join(first, "transaction_id", "left").select(
+            "file_id",
+            "transaction_id",
+            F.coalesce(F.col("_first") < F.col("_okey"), F.lit(False)).alias("resolved"),
         )
 
-    accepted_candidates = materialize(candidates.limit(0))
-    size = 0
+    accepted_candidates = None
+    size = -1
     while True:
-        accepted = certain.unionByName(accepted_candidates)
-        status = resolve(accepted)
+        accepted = certain if accepted_candidates is None else certain.unionByName(accepted_candidates)
         grown = materialize(
-            status.join(candidates, "file_id", "left_semi")
+            resolve(accepted)
+            .join(candidates, "file_id", "left_semi")
             .groupBy("file_id")
             .agg(F.bool_and("resolved").alias("_all"))
             .where("_all")
@@ -118,8 +163,7 @@ def _repeated_id_status(
         if new_size == size:
             break
         size = new_size
-    final = resolve(certain.unionByName(accepted_candidates))
-    return final.select("file_id", "transaction_id", "resolved")
+    return materialize(resolve(certain.unionByName(accepted_candidates)))
 
 
 def validate_transaction_files(

@@ -21,7 +21,10 @@ on with the others.
 
 from __future__ import annotations
 
+import logging
+import time
 import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -41,6 +44,15 @@ from cardsentry.sources.tables import FeedTables
 
 DEFAULT_REPORT_DT = "2024-06-01 00:00:00"
 
+log = logging.getLogger(__name__)
+
+
+@contextmanager
+def _step(name: str):
+    start = time.monotonic()
+    yield
+    log.info("%s took %.2fs", name, time.monotonic() - start)
+
 
 def ts_literal(value: str) -> Column:
     """A ``timestamp_ntz`` literal from ``YYYY-MM-DD HH:MM:SS`` text."""
@@ -114,28 +126,35 @@ def process_deliveries(
     if files is None:
         files = classify_deliveries(feeds.inbox_files)
     files = files.where(F.col("kind").isin(*kinds))
-    pending = materialize(pending_deliveries(wh, files))
+    with _step("pending"):
+        pending = materialize(pending_deliveries(wh, files))
     if pending.limit(1).count() == 0:
         return RunOutcome(run_id, False, spark.createDataFrame([], REPORT), None)
 
-    backlog = Backlog.assess(feeds, pending, known_ids=wh.fact().select("trans_id"))
+    with _step("validate"):
+        backlog = Backlog.assess(feeds, pending, known_ids=wh.fact().select("trans_id"))
     verdicts = backlog.verdicts
 
-    wh.append(
-        "quarantine_files",
-        verdicts.where(~F.col("accepted")).select("file_id", "file_name", "kind", "reason", "bad_lines"),
-    )
-    wh.append("quarantine_lines", backlog.quarantined_lines())
+    with _step("quarantine"):
+        wh.append(
+            "quarantine_files",
+            verdicts.where(~F.col("accepted")).select(
+                "file_id", "file_name", "kind", "reason", "bad_lines"
+            ),
+        )
+        wh.append("quarantine_lines", backlog.quarantined_lines())
 
-    fresh_fact = materialize(new_rows(wh.fact(), backlog.fact_rows(), ["trans_id"]))
-    assert_keys(fresh_fact, ["trans_id"], "transaction fact")
-    wh.append_fact(fresh_fact)
+    with _step("fact"):
+        fresh_fact = materialize(new_rows(wh.fact(), backlog.fact_rows(), ["trans_id"]))
+        assert_keys(fresh_fact, ["trans_id"], "transaction fact")
+        wh.append_fact(fresh_fact)
 
-    fresh_bl = materialize(
-        new_rows(wh.blacklist(), backlog.blacklist_rows(), ["passport_num", "entry_dt"])
-    )
-    assert_keys(fresh_bl, ["passport_num", "entry_dt"], "blacklist fact")
-    wh.append("fact_blacklist", fresh_bl)
+    with _step("blacklist"):
+        fresh_bl = materialize(
+            new_rows(wh.blacklist(), backlog.blacklist_rows(), ["passport_num", "entry_dt"])
+        )
+        assert_keys(fresh_bl, ["passport_num", "entry_dt"], "blacklist fact")
+        wh.append("fact_blacklist", fresh_bl)
 
     if backlog.accepted("terminals").limit(1).count() > 0:
         current = wh.dimension() if wh.has_snapshot("dim_terminals") else None
@@ -161,7 +180,8 @@ def process_deliveries(
     _write_staging(wh, backlog)
 
     if with_report:
-        report = build_report(spark, wh, feeds, report_dt, run_id, dedupe=dedupe)
+        with _step("report"):
+            report = build_report(spark, wh, feeds, report_dt, run_id, dedupe=dedupe)
     else:
         report = spark.createDataFrame([], REPORT)
 

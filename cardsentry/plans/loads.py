@@ -81,8 +81,11 @@ class Backlog:
         ids = self.accepted("transactions").select("file_id")
         return self.line_reasons.join(ids, "file_id", "left_semi")
 
-    def fact_rows(self) -> DataFrame:
-        """Transaction fact rows of this backlog (first accepted version of each id)."""
+    def fact_rows(self, with_file: bool = False) -> DataFrame:
+        """Transaction fact rows of this backlog (first accepted version of each id).
+
+        With ``with_file`` the id and date of the file that brought the id are kept.
+        """
         lines = self.accepted_lines().select(
             F.col("transaction_id").alias("trans_id"),
             F.col("transaction_date").alias("trans_date"),
@@ -92,9 +95,13 @@ class Backlog:
             "oper_result",
             "terminal",
             F.col("delivered_at").alias("load_dt"),
+            "file_id",
+            "file_date",
             order_key().alias("_okey"),
         )
         values = ["trans_date", "card_num", "oper_type", "amt", "oper_result", "terminal", "load_dt"]
+        if with_file:
+            values += ["file_id", "file_date"]
         return first_versions(lines, ["trans_id"], F.col("_okey"), values)
 
     def blacklist_rows(self) -> DataFrame:
