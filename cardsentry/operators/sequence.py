@@ -3,17 +3,21 @@
 The rules need, for every transaction, values of the same card's previous rows in
 card order (time, then id), and sometimes the row's position.  A plain
 ``Window.partitionBy(card)`` would put every row of one card in a single task, and
-one corporate card can hold a large share of all rows.  ``look_back`` splits each
-card's history into short time chunks instead:
+one corporate card can hold a large share of all rows.  ``look_back`` finds the hot
+keys first and splits only their histories into short time chunks:
 
-1. Within each (card, chunk) a window computes positions and look-backs of up to
+0. Keys with more than ``hot_rows`` rows are hot.  At most ``max_hot_keys`` of
+   them (the busiest, found with a distributed top-k over a map-side-combined
+   count) are split, so the hot-key list has a proven size bound; every other key
+   is one chunk.  Without hot keys the plan is a single plain window.
+1. Within each (key, chunk) a window computes positions and look-backs of up to
    ``depth`` rows, and marks the chunk's last ``depth`` rows (its tail).
-2. The tails, at most ``depth`` rows per chunk, are windowed per card to give each
-   chunk the ``depth`` rows just before it and the number of rows in earlier
-   chunks.  A card has at most ``depth`` rows per chunk here however busy it is,
-   so this stage is bounded by the time span, not by the card's row count.
+2. The tails of hot keys, at most ``depth`` rows per chunk, are windowed per key
+   to give each chunk the ``depth`` rows just before it and the number of rows in
+   earlier chunks.  A hot key has at most ``depth`` rows per chunk here however
+   busy it is, so this stage is bounded by the time span, not the row count.
 3. Each row takes look-backs from its own chunk where they exist and from the
-   chunk's predecessor rows otherwise.  The join back is on (card, chunk), the
+   chunk's predecessor rows otherwise.  The join back is on (key, chunk), the
    partitioning step 1 already has, so the big side is not shuffled again.
 
 The result equals ``lag(c, k)`` / ``row_number()`` over
@@ -40,6 +44,8 @@ def look_back(
     tiebreak: str = "trans_id",
     with_position: bool = False,
     chunk_minutes: int = 1,
+    hot_rows: int = 100_000,
+    max_hot_keys: int = 10_000,
 ) -> DataFrame:
     """Add ``{c}_{k}``: column ``c`` of the row ``k`` places earlier in key order.
 
@@ -49,11 +55,31 @@ def look_back(
     """
     depth = max(carry.values()) if carry else 1
     cols = list(carry)
-    chunk = F.coalesce(
+    hot_keys = [
+        r[0]
+        for r in df.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > F.lit(hot_rows))
+        .orderBy(F.desc("_n"))
+        .limit(max_hot_keys)
+        .select(key)
+        .collect()
+    ]
+    if not hot_keys:
+        return _plain_look_back(df, carry, key, time, tiebreak, with_position)
+
+    keyed = df.withColumn("_g", F.struct(F.col(key).alias("k")))
+    known = [k for k in hot_keys if k is not None]
+    is_hot = F.col(key).isin(known) if known else F.lit(False)
+    if len(known) < len(hot_keys):
+        is_hot = is_hot | F.col(key).isNull()
+    bucket = F.coalesce(
         F.floor(minute_index(F.col(time)) / F.lit(chunk_minutes)).cast("long"),
         F.lit(_LAST_CHUNK),
     )
-    base = df.withColumn("_g", F.struct(F.col(key).alias("k"))).withColumn("_c", chunk)
+    base = keyed.withColumn("_hot", F.coalesce(is_hot, F.lit(False))).withColumn(
+        "_c", F.when(F.col("_hot"), bucket).otherwise(F.lit(0).cast("long"))
+    )
 
     w1 = Window.partitionBy("_g", "_c").orderBy(F.asc_nulls_last(time), F.asc(tiebreak))
     level1 = base.select(
@@ -69,7 +95,7 @@ def look_back(
         Window.unboundedPreceding, -1
     )
     prev_chunk = F.lag("_c", 1).over(w2)
-    boundary = level1.where("_tail").select(
+    boundary = level1.where(F.col("_tail") & F.col("_hot")).select(
         "_g",
         "_c",
         (prev_chunk.isNull() | (prev_chunk != F.col("_c"))).alias("_first_tail"),
@@ -94,5 +120,25 @@ def look_back(
                 value = value.when(F.col("_pos") == p, F.col(f"_b_{c}_{k - p + 1}"))
             outputs.append(value.alias(f"{c}_{k}"))
     if with_position:
-        outputs.append((F.col("_base") + F.col("_pos")).cast("long").alias("rn"))
+        outputs.append(
+            (F.coalesce(F.col("_base"), F.lit(0)) + F.col("_pos")).cast("long").alias("rn")
+        )
     return joined.select(*[F.col(c) for c in df.columns], *outputs)
+
+
+def _plain_look_back(
+    df: DataFrame,
+    carry: dict[str, int],
+    key: str,
+    time: str,
+    tiebreak: str,
+    with_position: bool,
+) -> DataFrame:
+    """Single-window look-back, used when no key is hot."""
+    w = Window.partitionBy(key).orderBy(F.asc_nulls_last(time), F.asc(tiebreak))
+    outputs = [
+        F.lag(c, k).over(w).alias(f"{c}_{k}") for c in carry for k in range(1, carry[c] + 1)
+    ]
+    if with_position:
+        outputs.append(F.row_number().over(w).cast("long").alias("rn"))
+    return df.select("*", *outputs)

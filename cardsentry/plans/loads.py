@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +60,9 @@ class Backlog:
         """
         if files is None:
             files = classify_deliveries(feeds.inbox_files)
-        txn = transaction_lines(files, feeds.txn_lines)
+        # The checked lines feed the duplicate check, the verdicts, the quarantine
+        # and the fact; they are parsed once and kept (spilling to disk) for the run.
+        txn = transaction_lines(files, feeds.txn_lines).persist(StorageLevel.MEMORY_AND_DISK)
         t_verdicts, line_reasons = validate_transaction_files(files, txn, known_ids)
         terms = terminal_lines(files, feeds.terminal_rows)
         bls = blacklist_lines(files, feeds.blacklist_rows)
@@ -191,7 +194,7 @@ def backlog_state(feeds: FeedTables, backlog: Backlog | None = None) -> Warehous
     backlog = backlog or Backlog.assess(feeds)
     dimension, _ = backlog.dimension()
     return WarehouseState(
-        fact=backlog.fact_rows(),
+        fact=backlog.fact_rows().persist(StorageLevel.MEMORY_AND_DISK),
         dimension=dimension,
         blacklist=backlog.blacklist_rows(),
         owners=owner_view(feeds.bank_cards, feeds.bank_accounts, feeds.bank_clients),
