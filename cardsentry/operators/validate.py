@@ -17,7 +17,7 @@ number of rounds is bounded by the length of the longest dependency chain.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.operators.lineage import materialize
@@ -49,7 +49,11 @@ def _files(manifest: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
 
 
 def _repeated_id_status(
-    lines: DataFrame, files: DataFrame, file_local: DataFrame, known_ids: DataFrame | None
+    lines: DataFrame,
+    files: DataFrame,
+    file_local: DataFrame,
+    known_ids: DataFrame | None,
+    order: Column,
 ) -> DataFrame:
     """Repeated (file, id) pairs with ``resolved``: an earlier accepted file holds the id.
 
@@ -69,7 +73,7 @@ def _repeated_id_status(
         pairs = pairs.join(
             known_ids.select(F.col("trans_id").alias("transaction_id")), "transaction_id", "left_anti"
         )
-    keyed_files = files.select("file_id", order_key().alias("_okey"), "file_date")
+    keyed_files = files.select("file_id", order.alias("_okey"), "file_date")
     dup_files = pairs.select("file_id").distinct().withColumn("_dup", F.lit(True))
     status = (
         keyed_files.join(file_local, "file_id", "left")
@@ -167,14 +171,18 @@ def _repeated_id_status(
 
 
 def validate_transaction_files(
-    manifest: DataFrame, lines: DataFrame, known_ids: DataFrame | None = None
+    manifest: DataFrame,
+    lines: DataFrame,
+    known_ids: DataFrame | None = None,
+    order: Column | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Verdicts of transaction deliveries, and the reason of every failing line.
 
     ``manifest`` gives the deliveries to judge (rows of other kinds are ignored),
     ``lines`` their checked lines (``sources.transaction_lines``), ``known_ids``
     optionally the ``trans_id`` column of an existing fact: those ids count as held
-    by an accepted file earlier than all of these.
+    by an accepted file earlier than all of these.  ``order`` sorts the files
+    (default: processing order, ``sources.manifest.order_key``).
 
     Returns ``(verdicts, line_reasons)``: verdicts has file_id, kind, file_name,
     accepted, reason, bad_lines; line_reasons is ``lines`` plus ``reason`` (the
@@ -186,7 +194,8 @@ def validate_transaction_files(
         F.min("_rank").alias("local_rank"),
         F.count(F.col("_rank")).alias("_local_bad"),
     )
-    status = _repeated_id_status(lines, files, file_local, known_ids)
+    order = order if order is not None else order_key()
+    status = _repeated_id_status(lines, files, file_local, known_ids, order)
     unresolved = status.where(~F.col("resolved")).select("file_id", "transaction_id")
 
     line_reasons = ranked.join(

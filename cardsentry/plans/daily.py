@@ -67,6 +67,8 @@ class RunOutcome:
     processed: bool
     report: DataFrame
     verdicts: DataFrame | None
+    new_fact: DataFrame | None = None
+    changed_terminals: DataFrame | None = None
 
 
 def pending_deliveries(wh: Warehouse, files: DataFrame) -> DataFrame:
@@ -75,10 +77,9 @@ def pending_deliveries(wh: Warehouse, files: DataFrame) -> DataFrame:
     return files.where(F.col("file_date").isNotNull()).join(done, "file_id", "left_anti")
 
 
-def _write_staging(wh: Warehouse, backlog: Backlog) -> None:
+def _write_staging(wh: Warehouse, backlog: Backlog, kinds: set[str]) -> None:
     """Leave each staging table holding its feed's last accepted file of this run."""
-    last = materialize(backlog.last_accepted_files())
-    kinds = {r["kind"] for r in last.select("kind").collect()}
+    last = backlog.last_accepted_files()
     if "transactions" in kinds:
         ids = last.where(F.col("kind") == "transactions").select("file_id")
         rows = backlog.line_reasons.join(ids, "file_id", "left_semi")
@@ -120,8 +121,13 @@ def process_deliveries(
     kinds: tuple[str, ...] = KINDS,
     with_report: bool = True,
     dedupe: bool = False,
+    by_delivery: bool = False,
 ) -> RunOutcome:
-    """Load the pending deliveries among ``files`` (default: all) and build the report."""
+    """Load the pending deliveries among ``files`` (default: all) and build the report.
+
+    ``by_delivery`` applies the files in arrival order rather than processing
+    order, as a stream of deliveries does.
+    """
     run_id = uuid.uuid4().hex
     if files is None:
         files = classify_deliveries(feeds.inbox_files)
@@ -132,52 +138,69 @@ def process_deliveries(
         return RunOutcome(run_id, False, spark.createDataFrame([], REPORT), None)
 
     with _step("validate"):
-        backlog = Backlog.assess(feeds, pending, known_ids=wh.fact().select("trans_id"))
-    verdicts = backlog.verdicts
-
-    with _step("quarantine"):
-        wh.append(
-            "quarantine_files",
-            verdicts.where(~F.col("accepted")).select(
-                "file_id", "file_name", "kind", "reason", "bad_lines"
-            ),
+        backlog = Backlog.assess(
+            feeds, pending, known_ids=wh.fact().select("trans_id"), by_delivery=by_delivery
         )
-        wh.append("quarantine_lines", backlog.quarantined_lines())
-
-    with _step("fact"):
-        fresh_fact = materialize(new_rows(wh.fact(), backlog.fact_rows(), ["trans_id"]))
-        assert_keys(fresh_fact, ["trans_id"], "transaction fact")
-        wh.append_fact(fresh_fact)
-
-    with _step("blacklist"):
-        fresh_bl = materialize(
-            new_rows(wh.blacklist(), backlog.blacklist_rows(), ["passport_num", "entry_dt"])
-        )
-        assert_keys(fresh_bl, ["passport_num", "entry_dt"], "blacklist fact")
-        wh.append("fact_blacklist", fresh_bl)
-
-    if backlog.accepted("terminals").limit(1).count() > 0:
-        current = wh.dimension() if wh.has_snapshot("dim_terminals") else None
-        dimension, changes = backlog.dimension(current)
-        wh.write_snapshot("dim_terminals", dimension)
-        wh.append("terminal_changes", changes.select(
-            "file_id",
-            "terminal_id",
-            "change",
-            F.col("old_terminal_city").alias("old_city"),
-            F.col("new_terminal_city").alias("new_city"),
-            F.col("old_terminal_type").alias("old_type"),
-            F.col("new_terminal_type").alias("new_type"),
-            F.col("old_terminal_address").alias("old_address"),
-            F.col("new_terminal_address").alias("new_address"),
-            "at",
-        ))
+    verdicts = backlog.verdicts
+    # At most six (kind, accepted) pairs: which steps this run has work for.
+    present = {(r["kind"], r["accepted"]) for r in verdicts.select("kind", "accepted").distinct().collect()}
+    accepted_kinds = {k for k, ok in present if ok}
+
+    if any(not ok for _, ok in present):
+        with _step("quarantine"):
+            wh.append(
+                "quarantine_files",
+                verdicts.where(~F.col("accepted")).select(
+                    "file_id", "file_name", "kind", "reason", "bad_lines"
+                ),
+            )
+            wh.append("quarantine_lines", backlog.quarantined_lines())
+
+    fresh_fact = None
+    if "transactions" in accepted_kinds:
+        with _step("fact"):
+            fresh_fact = materialize(new_rows(wh.fact(), backlog.fact_rows(), ["trans_id"]))
+            assert_keys(fresh_fact, ["trans_id"], "transaction fact")
+            wh.append_fact(fresh_fact)
+    else:
+        fresh_fact = spark.createDataFrame([], wh.fact().schema)
+
+    if "passport_blacklist" in accepted_kinds:
+        with _step("blacklist"):
+            fresh_bl = materialize(
+                new_rows(wh.blacklist(), backlog.blacklist_rows(), ["passport_num", "entry_dt"])
+            )
+            assert_keys(fresh_bl, ["passport_num", "entry_dt"], "blacklist fact")
+            wh.append("fact_blacklist", fresh_bl)
+
+    changed_terminals = None
+    if "terminals" in accepted_kinds:
+        with _step("dimension"):
+            current = wh.dimension() if wh.has_snapshot("dim_terminals") else None
+            dimension, changes = backlog.dimension(current)
+            changes = materialize(changes)
+            changed_terminals = changes.select("terminal_id").distinct()
+            wh.write_snapshot("dim_terminals", dimension)
+            wh.append("terminal_changes", changes.select(
+                "file_id",
+                "terminal_id",
+                "change",
+                F.col("old_terminal_city").alias("old_city"),
+                F.col("new_terminal_city").alias("new_city"),
+                F.col("old_terminal_type").alias("old_type"),
+                F.col("new_terminal_type").alias("new_type"),
+                F.col("old_terminal_address").alias("old_address"),
+                F.col("new_terminal_address").alias("new_address"),
+                "at",
+            ))
     elif not wh.has_snapshot("dim_terminals"):
         wh.write_snapshot("dim_terminals", spark.createDataFrame([], wh.dimension().schema))
 
-    marks = materialize(upsert(wh.marks(), backlog.marks(), ["entity_name"]))
-    wh.write_snapshot("load_marks", marks)
-    _write_staging(wh, backlog)
+    if accepted_kinds:
+        with _step("marks and staging"):
+            marks = materialize(upsert(wh.marks(), backlog.marks(), ["entity_name"]))
+            wh.write_snapshot("load_marks", marks)
+            _write_staging(wh, backlog, accepted_kinds)
 
     if with_report:
         with _step("report"):
@@ -192,7 +215,7 @@ def process_deliveries(
             "file_id", "file_name", status.alias("status"), ts_literal(report_dt).alias("recorded_after")
         ),
     )
-    return RunOutcome(run_id, True, report, verdicts)
+    return RunOutcome(run_id, True, report, verdicts, fresh_fact, changed_terminals)
 
 
 def replay_by_day(

@@ -27,7 +27,7 @@ from cardsentry.operators.lineage import materialize
 from cardsentry.operators.merges import first_versions, replay_dimension
 from cardsentry.operators.validate import validate_reference_files, validate_transaction_files
 from cardsentry.sources.feeds import blacklist_lines, terminal_lines, transaction_lines
-from cardsentry.sources.manifest import classify_deliveries, order_key
+from cardsentry.sources.manifest import classify_deliveries, delivery_key, order_key
 from cardsentry.sources.master import owner_view
 from cardsentry.sources.tables import FeedTables
 
@@ -45,6 +45,11 @@ class Backlog:
     terminals: DataFrame
     blacklist: DataFrame
     verdicts: DataFrame
+    by_delivery: bool = False
+
+    def key(self):
+        """The order files are applied in: processing order, or arrival order."""
+        return delivery_key() if self.by_delivery else order_key()
 
     @classmethod
     def assess(
@@ -52,18 +57,22 @@ class Backlog:
         feeds: FeedTables,
         files: DataFrame | None = None,
         known_ids: DataFrame | None = None,
+        by_delivery: bool = False,
     ) -> "Backlog":
         """Judge ``files`` (default: every valid delivery of the feeds).
 
         ``files`` are classified deliveries (``sources.manifest``);
-        ``known_ids`` the ``trans_id`` column of facts loaded before them.
+        ``known_ids`` the ``trans_id`` column of facts loaded before them.  With
+        ``by_delivery`` files are applied in arrival order instead of processing
+        order (file date first), as a stream sees them.
         """
         if files is None:
             files = classify_deliveries(feeds.inbox_files)
         # The checked lines feed the duplicate check, the verdicts, the quarantine
         # and the fact; they are parsed once and kept (spilling to disk) for the run.
         txn = transaction_lines(files, feeds.txn_lines).persist(StorageLevel.MEMORY_AND_DISK)
-        t_verdicts, line_reasons = validate_transaction_files(files, txn, known_ids)
+        order = delivery_key() if by_delivery else order_key()
+        t_verdicts, line_reasons = validate_transaction_files(files, txn, known_ids, order)
         terms = terminal_lines(files, feeds.terminal_rows)
         bls = blacklist_lines(files, feeds.blacklist_rows)
         r_verdicts = validate_reference_files(files, terms, bls)
@@ -72,7 +81,7 @@ class Backlog:
                 files.select("file_id", "file_date", "kind_rank", "delivered_at"), "file_id"
             )
         )
-        return cls(feeds, files, txn, line_reasons, terms, bls, verdicts)
+        return cls(feeds, files, txn, line_reasons, terms, bls, verdicts, by_delivery)
 
     def accepted(self, kind: str | None = None) -> DataFrame:
         """Verdict rows of accepted files (of one kind)."""
@@ -100,7 +109,7 @@ class Backlog:
             F.col("delivered_at").alias("load_dt"),
             "file_id",
             "file_date",
-            order_key().alias("_okey"),
+            self.key().alias("_okey"),
         )
         values = ["trans_date", "card_num", "oper_type", "amt", "oper_result", "terminal", "load_dt"]
         if with_file:
@@ -114,7 +123,7 @@ class Backlog:
             "passport_num",
             "entry_dt",
             F.col("delivered_at").alias("load_dt"),
-            order_key().alias("_okey"),
+            self.key().alias("_okey"),
         )
         return first_versions(rows, ["passport_num", "entry_dt"], F.col("_okey"), ["load_dt"])
 
@@ -128,7 +137,7 @@ class Backlog:
                 "terminal_id",
                 *TERMINAL_ATTRS,
                 "delivered_at",
-                order_key().alias("_okey"),
+                self.key().alias("_okey"),
             )
             .distinct()
         )
@@ -149,14 +158,14 @@ class Backlog:
         return (
             self.accepted()
             .groupBy(F.col("kind").alias("entity_name"))
-            .agg(F.max_by(F.col("file_date"), order_key()).alias("_d"))
+            .agg(F.max_by(F.col("file_date"), self.key()).alias("_d"))
             .select("entity_name", F.col("_d").cast("timestamp_ntz").alias("last_processed_dt"))
         )
 
     def last_accepted_files(self) -> DataFrame:
         """Per feed, the id of its last accepted file in processing order."""
         return self.accepted().groupBy("kind").agg(
-            F.max_by(F.col("file_id"), order_key()).alias("file_id")
+            F.max_by(F.col("file_id"), self.key()).alias("file_id")
         )
 
     def quarantined_lines(self) -> DataFrame:

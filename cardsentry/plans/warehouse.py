@@ -115,8 +115,13 @@ class Warehouse:
         return self.read("fact_transactions")
 
     def append_fact(self, rows: DataFrame) -> None:
-        """Append fact rows, partitioned by transaction day."""
-        self.append("fact_transactions", rows.withColumn("trans_day", F.to_date("trans_date")))
+        """Append fact rows, partitioned by transaction day.
+
+        The rebalance hint lets adaptive execution gather each day's rows into few
+        files while splitting a day that is too large for one task.
+        """
+        dated = rows.withColumn("trans_day", F.to_date("trans_date"))
+        self.append("fact_transactions", dated.hint("rebalance", "trans_day"))
 
     # -- snapshots ---------------------------------------------------------------
     def _snapshot_versions(self, name: str) -> list[int]:
@@ -134,21 +139,22 @@ class Warehouse:
     def has_snapshot(self, name: str) -> bool:
         return bool(self._snapshot_versions(name))
 
-    def read_snapshot(self, name: str) -> DataFrame:
+    def read_snapshot(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The newest complete snapshot of a current-state table (empty if none)."""
-        schema = SNAPSHOTS[name]
+        schema = schema or SNAPSHOTS[name]
         versions = self._snapshot_versions(name)
         if not versions:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{self.path(name)}/v={versions[-1]:08d}")
 
     def write_snapshot(self, name: str, df: DataFrame) -> None:
+        """Write ``df`` as the next snapshot of a current-state table."""
         versions = self._snapshot_versions(name)
         nxt = (versions[-1] + 1) if versions else 1
-        schema = SNAPSHOTS[name]
-        df.select(*[f.name for f in schema.fields]).write.mode("error").parquet(
-            f"{self.path(name)}/v={nxt:08d}"
-        )
+        schema = SNAPSHOTS.get(name)
+        if schema is not None:
+            df = df.select(*[f.name for f in schema.fields])
+        df.write.mode("error").parquet(f"{self.path(name)}/v={nxt:08d}")
 
     # -- staging -----------------------------------------------------------------
     def replace_staging(self, name: str, df: DataFrame) -> None:

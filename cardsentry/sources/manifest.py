@@ -51,6 +51,19 @@ def order_key(prefix: str = "") -> Column:
     )
 
 
+def delivery_key(prefix: str = "") -> Column:
+    """Struct that sorts deliveries by arrival (delivery time, then file id).
+
+    It has the same shape as ``order_key`` so either can drive the same merges.
+    """
+    return F.struct(
+        F.lit(None).cast("date").alias("d"),
+        F.lit(0).alias("k"),
+        F.col(prefix + "delivered_at").alias("t"),
+        F.col(prefix + "file_id").alias("f"),
+    )
+
+
 def classify_deliveries(inbox_files: DataFrame) -> DataFrame:
     """Valid feed deliveries with ``kind``, ``file_date`` and ``kind_rank`` (no ``seq``)."""
     name = F.col("file_name")

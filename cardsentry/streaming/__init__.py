@@ -1,0 +1,6 @@
+"""Micro-batch ingestion and alerting over a stream of arriving deliveries."""
+
+from cardsentry.streaming.ingest import delivery_stream, run_ingest_stream
+from cardsentry.streaming.alerts import run_alert_stream
+
+__all__ = ["delivery_stream", "run_alert_stream", "run_ingest_stream"]
