@@ -178,10 +178,17 @@ def rule_hits(
     )
 
 
-def report_rows(hits: DataFrame, report_dt: Column, *, dedupe: bool = False) -> DataFrame:
+def report_rows(
+    hits: DataFrame,
+    report_dt: Column,
+    *,
+    dedupe: bool = False,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
     """Report rows of rule hits: one per (transaction, rule), passport repeated per entry.
 
     With ``dedupe`` the passport rule gives one row per transaction as well.
+    ``keep`` names extra hit columns to carry along (such as ``card_num``).
     """
     n_pass = F.least(F.col("n_passport"), F.lit(1)) if dedupe else F.col("n_passport")
     empty = F.array().cast("array<string>")
@@ -203,6 +210,7 @@ def report_rows(hits: DataFrame, report_dt: Column, *, dedupe: bool = False) ->
         "phone",
         F.explode(codes).alias("event_type"),
         report_dt.cast("timestamp_ntz").alias("report_dt"),
+        *keep,
     )
 
 

@@ -26,13 +26,9 @@ from cardsentry.operators.rules import report_rows, rule_hits, unreported
 from cardsentry.operators.validate import validate_reference_files as _validate_reference
 from cardsentry.operators.validate import validate_transaction_files as _validate_transactions
 from cardsentry.plans import analytics
-from cardsentry.plans.daily import (
-    DEFAULT_REPORT_DT,
-    process_deliveries,
-    replay_by_day,
-    ts_literal,
-)
+from cardsentry.plans.daily import DEFAULT_REPORT_DT, process_deliveries, ts_literal
 from cardsentry.plans.loads import TERMINAL_ATTRS, Backlog, WarehouseState, backlog_state
+from cardsentry.plans.replay import replay_report
 from cardsentry.plans.warehouse import Warehouse
 from cardsentry.schemas import EVENT_AMOUNT, EVENT_CITY, EVENT_CONTRACT, EVENT_PASSPORT
 from cardsentry.sources.feeds import blacklist_lines, terminal_lines, transaction_lines
@@ -252,7 +248,7 @@ def file_ledger(spark: SparkSession, data_dir: str, report_dt: str = DEFAULT_REP
 def daily_replay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cumulative report of day-by-day runs over the backlog."""
     wh = Warehouse.scratch(spark, "replay")
-    return replay_by_day(spark, wh, _feeds(spark, data_dir))
+    return replay_report(spark, wh, _feeds(spark, data_dir))
 
 
 # -- merges -----------------------------------------------------------------------
