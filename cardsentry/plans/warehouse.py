@@ -52,6 +52,11 @@ STAGING = {
     "stg_terminals": S.STG_TERMINALS,
     "stg_passport_blacklist": S.STG_BLACKLIST,
 }
+STAGING_LIMITS = {
+    "stg_transactions": S.TRANSACTION_LIMITS,
+    "stg_terminals": S.TERMINAL_LIMITS,
+    "stg_passport_blacklist": S.BLACKLIST_LIMITS,
+}
 _PARTITION_TYPES = {"trans_day": T.DateType(), "run_id": T.StringType()}
 
 
@@ -158,8 +163,10 @@ class Warehouse:
 
     # -- staging -----------------------------------------------------------------
     def replace_staging(self, name: str, df: DataFrame) -> None:
-        schema = STAGING[name]
-        df.select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(self.path(name))
+        """Replace a staging table with ``df`` conformed to its schema and limits."""
+        S.conform(df, STAGING[name], STAGING_LIMITS[name]).write.mode("overwrite").parquet(
+            self.path(name)
+        )
 
     def read_staging(self, name: str) -> DataFrame:
         schema = STAGING[name]
@@ -168,6 +175,24 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
+    # -- creation ----------------------------------------------------------------
+    def create_tables(self) -> None:
+        """Create every table that does not exist yet, empty and typed (idempotent)."""
+        for name in APPENDED:
+            if not self._exists(self.path(name)):
+                empty = self.spark.createDataFrame([], self._full_schema(name))
+                _, parts = APPENDED[name]
+                writer = empty.write.mode("error")
+                if parts:
+                    writer = writer.partitionBy(*parts)
+                writer.parquet(self.path(name))
+        for name, schema in SNAPSHOTS.items():
+            if not self.has_snapshot(name):
+                self.write_snapshot(name, self.spark.createDataFrame([], schema))
+        for name, schema in STAGING.items():
+            if not self._exists(self.path(name)):
+                self.spark.createDataFrame([], schema).write.mode("error").parquet(self.path(name))
+
     # -- convenience -------------------------------------------------------------
     def dimension(self) -> DataFrame:
         return self.read_snapshot("dim_terminals")

@@ -221,3 +221,27 @@ BLACKLIST_ROWS = T.StructType(
 TRANSACTION_FILE_COLUMNS = tuple(f.name for f in TXN_LINES.fields[1:])
 TERMINAL_FILE_COLUMNS = tuple(f.name for f in TERMINAL_ROWS.fields[1:])
 BLACKLIST_FILE_COLUMNS = ("date", "passport")
+
+
+def conform(df, schema: T.StructType, limits: dict[str, int] | None = None):
+    """Select ``schema``'s columns by name, cast them, and fail on over-long text.
+
+    Columns are bound by name, so order does not matter and extra columns are
+    dropped; a missing column raises an analysis error.  ``limits`` maps text
+    columns to their maximum length; a longer value fails the job with
+    ``raise_error`` instead of being silently stored.
+    """
+    from pyspark.sql import functions as F
+
+    limits = limits or {}
+    cols = []
+    for field in schema.fields:
+        col = F.col(field.name).cast(field.dataType)
+        if field.name in limits:
+            n = limits[field.name]
+            col = F.when(
+                F.length(col) > F.lit(n),
+                F.raise_error(F.lit(f"{field.name} longer than {n} characters")),
+            ).otherwise(col)
+        cols.append(col.alias(field.name))
+    return df.select(*cols)

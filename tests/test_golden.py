@@ -190,3 +190,12 @@ def test_run4_nothing_pending(runs):
     r = runs[3]
     assert not r["processed"]
     assert r["fact"] == 23 and r["report"] == 11 and not r["added"]
+
+
+def test_create_tables_is_idempotent(spark):
+    wh = Warehouse.scratch(spark, "create")
+    wh.create_tables()
+    wh.create_tables()
+    assert wh.fact().count() == 0 and wh.report().count() == 0
+    assert wh.dimension().count() == 0 and wh.marks().count() == 0
+    assert wh.read_staging("stg_transactions").columns[0] == "transaction_id"
