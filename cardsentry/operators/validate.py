@@ -17,6 +17,7 @@ number of rounds is bounded by the length of the longest dependency chain.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +53,7 @@ def _repeated_id_status(
     lines: DataFrame,
     files: DataFrame,
     file_local: DataFrame,
-    known_ids: DataFrame | None,
+    pairs: DataFrame,
     order: Column,
 ) -> DataFrame:
     """Repeated (file, id) pairs with ``resolved``: an earlier accepted file holds the id.
@@ -62,17 +63,7 @@ def _repeated_id_status(
     earlier holder could be accepted at all.  Only pairs whose earlier holders are
     themselves undecided go through the fixpoint rounds.
     """
-    pairs = (
-        lines.where(F.col("transaction_id").isNotNull())
-        .groupBy("file_id", "transaction_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= 2)
-        .drop("_n")
-    )
-    if known_ids is not None:
-        pairs = pairs.join(
-            known_ids.select(F.col("trans_id").alias("transaction_id")), "transaction_id", "left_anti"
-        )
+    pairs = pairs.select("file_id", "transaction_id")
     keyed_files = files.select("file_id", order.alias("_okey"), "file_date")
     dup_files = pairs.select("file_id").distinct().withColumn("_dup", F.lit(True))
     status = (
@@ -184,40 +175,56 @@ def validate_transaction_files(
     by an accepted file earlier than all of these.  ``order`` sorts the files
     (default: processing order, ``sources.manifest.order_key``).
 
+    Lines are aggregated once per (file, id); everything else works on that slim
+    aggregate or on the few repeated ids.
+
     Returns ``(verdicts, line_reasons)``: verdicts has file_id, kind, file_name,
     accepted, reason, bad_lines; line_reasons is ``lines`` plus ``reason`` (the
-    line's failure, or null).
+    line's failure, or null), evaluated only when used.
     """
+    order = order if order is not None else order_key()
     files = _files(manifest, ("transactions",))
     ranked = lines.withColumn("_rank", _rank_of("line_reason", TRANSACTION_REASONS))
-    file_local = ranked.groupBy("file_id").agg(
-        F.min("_rank").alias("local_rank"),
-        F.count(F.col("_rank")).alias("_local_bad"),
+    per_id = (
+        ranked.groupBy("file_id", "transaction_id")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min("_rank").alias("_r"),
+            F.count(F.col("_rank")).alias("_bad"),
+        )
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    order = order if order is not None else order_key()
-    status = _repeated_id_status(lines, files, file_local, known_ids, order)
-    unresolved = status.where(~F.col("resolved")).select("file_id", "transaction_id")
-
-    line_reasons = ranked.join(
-        unresolved.withColumn("_repeated", F.lit(True)), ["file_id", "transaction_id"], "left"
-    ).withColumn(
-        "reason",
-        F.coalesce(
-            F.col("line_reason"), F.when(F.col("_repeated"), F.lit("repeated_new_id"))
-        ),
-    ).drop("_rank", "_repeated")
-
-    bad_by_file = line_reasons.groupBy("file_id").agg(
-        F.count(F.col("reason")).alias("bad_lines"),
-        F.min(_rank_of("reason", TRANSACTION_REASONS)).alias("_line_rank"),
+    file_local = per_id.groupBy("file_id").agg(
+        F.min("_r").alias("local_rank"), F.sum("_bad").alias("_local_bad")
     )
+    pairs = per_id.where(F.col("transaction_id").isNotNull() & (F.col("_n") >= 2))
+    if known_ids is not None:
+        pairs = pairs.join(
+            known_ids.select(F.col("trans_id").alias("transaction_id")), "transaction_id", "left_anti"
+        )
+    pairs = materialize(pairs.select("file_id", "transaction_id", "_n", "_bad"))
+    if pairs.limit(1).count() == 0:
+        unresolved = pairs
+    else:
+        status = _repeated_id_status(lines, files, file_local, pairs, order)
+        unresolved = materialize(
+            status.where(~F.col("resolved"))
+            .join(pairs, ["file_id", "transaction_id"])
+            .select("file_id", "transaction_id", "_n", "_bad")
+        )
+    repeated_by_file = unresolved.groupBy("file_id").agg(
+        F.sum(F.col("_n") - F.col("_bad")).alias("_repeat_bad")
+    )
+    repeat_rank = TRANSACTION_REASONS.index("repeated_new_id")
     date_rank = TRANSACTION_REASONS.index("bad_date")
     verdicts = (
-        files.join(bad_by_file, "file_id", "left")
+        files.join(file_local, "file_id", "left")
+        .join(repeated_by_file, "file_id", "left")
         .withColumn(
             "_rank",
             F.coalesce(
-                F.col("_line_rank"),
+                F.col("local_rank"),
+                F.when(F.col("_repeat_bad").isNotNull(), F.lit(repeat_rank)),
                 F.when(F.col("file_date").isNull(), F.lit(date_rank)),
             ),
         )
@@ -227,9 +234,19 @@ def validate_transaction_files(
             "file_name",
             F.col("_rank").isNull().alias("accepted"),
             _reason_of("_rank", TRANSACTION_REASONS).alias("reason"),
-            F.coalesce(F.col("bad_lines"), F.lit(0)).cast("long").alias("bad_lines"),
+            (
+                F.coalesce(F.col("_local_bad"), F.lit(0)) + F.coalesce(F.col("_repeat_bad"), F.lit(0))
+            ).cast("long").alias("bad_lines"),
         )
     )
+    line_reasons = ranked.join(
+        unresolved.select("file_id", "transaction_id", F.lit(True).alias("_repeated")),
+        ["file_id", "transaction_id"],
+        "left",
+    ).withColumn(
+        "reason",
+        F.coalesce(F.col("line_reason"), F.when(F.col("_repeated"), F.lit("repeated_new_id"))),
+    ).drop("_rank", "_repeated")
     return verdicts, line_reasons
 
 

@@ -91,7 +91,7 @@ class Backlog:
     def accepted_lines(self) -> DataFrame:
         """Checked lines of accepted transaction files."""
         ids = self.accepted("transactions").select("file_id")
-        return self.line_reasons.join(ids, "file_id", "left_semi")
+        return self.txn.join(ids, "file_id", "left_semi")
 
     def fact_rows(self, with_file: bool = False) -> DataFrame:
         """Transaction fact rows of this backlog (first accepted version of each id).
