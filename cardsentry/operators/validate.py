@@ -98,21 +98,20 @@ def _repeated_id_status(
         )
     )
     keyed_pairs = pairs.join(status.select("file_id", "_okey"), "file_id")
-    earlier = keyed_pairs.join(holders, "transaction_id").where(F.col("_hokey") < F.col("_okey"))
+    # One row per repeated id: its first certainly-accepted and first candidate
+    # holder.  Comparing each pair with these two keeps the work linear even when
+    # one id is held by very many files.
+    first_holders = holders.groupBy("transaction_id").agg(
+        F.min(F.when(F.col("_certain"), F.col("_hokey"))).alias("_first_certain"),
+        F.min(F.when(F.col("_candidate"), F.col("_hokey"))).alias("_first_candidate"),
+    )
     decided = materialize(
-        keyed_pairs.join(
-            earlier.groupBy("file_id", "transaction_id").agg(
-                F.bool_or("_certain").alias("_any_certain"),
-                F.bool_or("_candidate").alias("_any_candidate"),
-            ),
-            ["file_id", "transaction_id"],
-            "left",
-        ).select(
+        keyed_pairs.join(first_holders, "transaction_id", "left").select(
             "file_id",
             "transaction_id",
             "_okey",
-            F.when(F.coalesce(F.col("_any_certain"), F.lit(False)), F.lit(True))
-            .when(~F.coalesce(F.col("_any_candidate"), F.lit(False)), F.lit(False))
+            F.when(F.coalesce(F.col("_first_certain") < F.col("_okey"), F.lit(False)), F.lit(True))
+            .when(~F.coalesce(F.col("_first_candidate") < F.col("_okey"), F.lit(False)), F.lit(False))
             .alias("resolved"),
         )
     )
