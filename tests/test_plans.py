@@ -24,10 +24,12 @@ def test_report_plan_shape(spark, data_root):
     owners = owner_view(feeds.bank_cards, feeds.bank_accounts, feeds.bank_clients)
     hits = rule_hits(wh.fact(), wh.dimension(), owners, wh.blacklist())
     plan = _plan(report_rows(hits, F.lit("2024-06-01 00:00:00").cast("timestamp_ntz")))
-    assert plan.count("fact_transactions") == 1, plan
-    assert plan.count("Window [") + plan.count("Window(") <= 1 or plan.count("Window ") == 1, plan
+    fact_scans = [ln for ln in plan.splitlines() if "FileScan parquet" in ln and "trans_id" in ln]
+    assert len(fact_scans) == 1, plan
+    windows = [ln for ln in plan.splitlines() if ln.strip().lstrip("+-: ").startswith("Window ")]
+    assert len(windows) == 1, plan
     for forbidden in ("NestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
         assert forbidden not in plan, forbidden
     # Only the columns the rules need are read from the fact.
-    fact_scan = [line for line in plan.splitlines() if "fact_transactions" in line][0]
-    assert "oper_type" not in fact_scan and "load_dt" not in fact_scan, fact_scan
+    read_schema = fact_scans[0].split("ReadSchema:")[1]
+    assert "oper_type" not in read_schema and "load_dt" not in read_schema, read_schema
