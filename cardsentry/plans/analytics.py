@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cardsentry.functions.amount import parse_amount
 from cardsentry.functions.text import blank_to_null
 from cardsentry.operators.checks import key_violations, orphans
-from cardsentry.operators.enrich import card_owner, complete_owners, terminal_lookup
+from cardsentry.operators.enrich import card_owner, complete_owners
 from cardsentry.operators.rules import (
     amount_guess,
     card_context,
@@ -211,9 +211,23 @@ def late_transactions(fact_with_files: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_summary(verdicts: DataFrame, files: DataFrame) -> DataFrame:
+    """Rejected deliveries per inbox, feed, reason and week of the file date.
+
+    ``week`` is the Monday of the file date's week (null for impossible dates);
+    ``files`` counts rejected deliveries and ``bad_lines`` their failing lines.
+    """
+    rejected = verdicts.where(~F.col("accepted")).select("file_id", "kind", "reason", "bad_lines")
+    dated = files.select("file_id", "inbox", "file_date")
+    return (
+        rejected.join(dated, "file_id")
+        .groupBy("inbox", "kind", "reason", F.date_trunc("week", F.col("file_date")).cast("date").alias("week"))
+        .agg(F.count(F.lit(1)).alias("files"), F.sum("bad_lines").cast("long").alias("bad_lines"))
+    )
+
+
 __all__ = [
     "amount_guess_bursts",
-    "card_owner",
     "city_hop_pairs",
     "client_fraud_summary",
     "feed_key_violations",
@@ -223,7 +237,7 @@ __all__ = [
     "master_key_violations",
     "orphan_transactions",
     "parse_amount_table",
-    "terminal_lookup",
+    "quarantine_summary",
     "threshold_sweep",
     "transaction_corrections",
 ]

@@ -35,7 +35,7 @@ from cardsentry.operators.checks import assert_keys
 from cardsentry.operators.lineage import materialize
 from cardsentry.operators.merges import new_rows, upsert
 from cardsentry.operators.rules import report_rows, rule_hits, unreported
-from cardsentry.plans.loads import Backlog, TERMINAL_ATTRS
+from cardsentry.plans.loads import Backlog
 from cardsentry.plans.warehouse import Warehouse
 from cardsentry.schemas import KINDS, REPORT
 from cardsentry.sources.manifest import classify_deliveries
@@ -243,7 +243,6 @@ def replay_by_day(
 __all__ = [
     "DEFAULT_REPORT_DT",
     "RunOutcome",
-    "TERMINAL_ATTRS",
     "build_report",
     "pending_deliveries",
     "process_deliveries",

@@ -147,6 +147,13 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("quarantine_lines")
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected deliveries per inbox, feed, reason and week, with their failing lines."""
+    feeds = _feeds(spark, data_dir)
+    backlog = Backlog.assess(feeds)
+    return analytics.quarantine_summary(backlog.verdicts, backlog.files)
+
+
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null or repeated keys in master tables and within each delivered feed file."""
     feeds = _feeds(spark, data_dir)

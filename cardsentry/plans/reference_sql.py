@@ -393,3 +393,19 @@ TERMINAL_CHANGES_SQL = WAREHOUSE_CTES + (
     "CASE WHEN change = 'updated' THEN p_address END AS old_address, terminal_address AS new_address, "
     "delivered_at AS at FROM lchg WHERE change IS NOT NULL"
 )
+
+QUARANTINE_SUMMARY_SQL = WAREHOUSE_CTES + (
+    "SELECT mo.inbox, v.kind, v.reason, CAST(date_trunc('week', v.file_date) AS DATE) AS week, "
+    "count(*) AS files, CAST(sum(v.bad_lines) AS BIGINT) AS bad_lines FROM ("
+    "SELECT file_id, kind, reason, file_date, accepted, bad_lines FROM tv UNION ALL "
+    "SELECT r.file_id, r.kind, r.reason, r.file_date, r.accepted, "
+    "CASE WHEN r.kind = 'terminals' THEN (SELECT count(*) FROM trow t WHERE t.file_id = r.file_id "
+    "AND (t.terminal_id IS NULL OR coalesce(length(t.terminal_id) > 10, false) OR coalesce(length(t.terminal_type) > 20, false) "
+    "OR coalesce(length(t.terminal_city) > 100, false) OR coalesce(length(t.terminal_address) > 255, false))) "
+    "+ (SELECT count(*) FROM trow t WHERE t.file_id = r.file_id AND t.terminal_id IS NOT NULL AND (t.file_id, t.terminal_id) IN "
+    "(SELECT file_id, terminal_id FROM trow WHERE terminal_id IS NOT NULL GROUP BY ALL "
+    "HAVING count(DISTINCT {'t': terminal_type, 'c': terminal_city, 'a': terminal_address}) > 1)) "
+    "ELSE (SELECT count(*) FROM brow b WHERE b.file_id = r.file_id AND (b.passport_num IS NULL OR b.entry_dt IS NULL "
+    "OR coalesce(length(b.passport_num) > 20, false))) END AS bad_lines FROM refv r"
+    ") v JOIN mo USING (file_id) WHERE NOT v.accepted GROUP BY ALL"
+)
