@@ -333,11 +333,10 @@ def scd1_terminals(
         order="_okey",
         stamp="delivered_at",
     )
-    last_first = F.struct(F.lit(0).alias("z"), F.col("_okey").alias("o"))
     batch = (
         listings.where(~before)
         .groupBy("terminal_id")
-        .agg(F.max_by(F.struct(*TERMINAL_ATTRS), last_first).alias("_v"))
+        .agg(F.max_by(F.struct(*TERMINAL_ATTRS), F.col("_okey")).alias("_v"))
         .select("terminal_id", *[F.col("_v." + a).alias(a) for a in TERMINAL_ATTRS])
     )
     merged = scd1(target, batch, "terminal_id", TERMINAL_ATTRS, ts_literal(run_dt))

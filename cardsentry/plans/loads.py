@@ -137,6 +137,7 @@ class Backlog:
                 "terminal_id",
                 *TERMINAL_ATTRS,
                 "delivered_at",
+                "file_date",
                 self.key().alias("_okey"),
             )
             .distinct()
