@@ -211,6 +211,26 @@ def late_transactions(fact_with_files: DataFrame) -> DataFrame:
     )
 
 
+def card_velocity(fact: DataFrame, threshold: int = 5) -> DataFrame:
+    """Cards with more than ``threshold`` transactions in one clock hour.
+
+    An early signal next to the four rules: bursts of use on one card.  The count is
+    a hash aggregate per (card, hour), so even the busiest card is combined map-side
+    before the shuffle.  ``hour_start`` is the wall-clock hour (no time zone).
+    """
+    ts = F.col("trans_date")
+    hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+    return (
+        fact.where(ts.isNotNull())
+        .groupBy("card_num", hour.alias("hour_start"))
+        .agg(
+            F.count(F.lit(1)).alias("transactions"),
+            F.sum((F.col("oper_result") == "REJECT").cast("long")).alias("rejections"),
+        )
+        .where(F.col("transactions") > F.lit(threshold))
+    )
+
+
 def quarantine_summary(verdicts: DataFrame, files: DataFrame) -> DataFrame:
     """Rejected deliveries per inbox, feed, reason and week of the file date.
 
@@ -228,6 +248,7 @@ def quarantine_summary(verdicts: DataFrame, files: DataFrame) -> DataFrame:
 
 __all__ = [
     "amount_guess_bursts",
+    "card_velocity",
     "city_hop_pairs",
     "client_fraud_summary",
     "feed_key_violations",

@@ -484,6 +484,11 @@ def client_fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.client_fraud_summary(_all_hits(spark, data_dir))
 
 
+def card_velocity(spark: SparkSession, data_dir: str, threshold: int = 5) -> DataFrame:
+    """Cards used more than ``threshold`` times within one clock hour."""
+    return analytics.card_velocity(_state(spark, data_dir).fact, threshold)
+
+
 def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits of the city and amount rules under alternative time limits."""
     st = _state(spark, data_dir)

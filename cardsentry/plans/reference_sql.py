@@ -409,3 +409,9 @@ QUARANTINE_SUMMARY_SQL = WAREHOUSE_CTES + (
     "OR coalesce(length(b.passport_num) > 20, false))) END AS bad_lines FROM refv r"
     ") v JOIN mo USING (file_id) WHERE NOT v.accepted GROUP BY ALL"
 )
+
+CARD_VELOCITY_SQL = WAREHOUSE_CTES + (
+    "SELECT card_num, date_trunc('hour', trans_date) AS hour_start, count(*) AS transactions, "
+    "CAST(sum(CASE WHEN oper_result = 'REJECT' THEN 1 ELSE 0 END) AS BIGINT) AS rejections "
+    "FROM fact WHERE trans_date IS NOT NULL GROUP BY ALL HAVING count(*) > 5"
+)
