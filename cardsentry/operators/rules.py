@@ -51,13 +51,15 @@ def card_context(
     city: bool = True,
     amount: bool = True,
     with_ids: bool = False,
+    hot_rows: int = 100_000,
 ) -> DataFrame:
     """Fact rows with terminal city, the card's previous rows and elapsed seconds.
 
     Adds ``terminal_city`` and, as needed, ``trans_date_k``, ``terminal_city_1``,
     ``amt_k``, ``oper_result_k`` (k = 1..3), ``trans_id_k`` (``with_ids``), and the
     exact elapsed seconds ``city_gap`` (from the previous row) and ``amount_span``
-    (from the third previous row).
+    (from the third previous row).  Cards with more than ``hot_rows`` rows are
+    split into time chunks for the per-card pass (``operators.sequence``).
     """
     rows = fact.select(*FACT_RULE_COLUMNS)
     carry: dict[str, int] = {}
@@ -68,7 +70,7 @@ def card_context(
         carry.update({"trans_date": 3, "amt": 3, "oper_result": 3})
     if with_ids:
         carry["trans_id"] = 3 if amount else 1
-    ctx = look_back(rows, carry)
+    ctx = look_back(rows, carry, hot_rows=hot_rows)
     now = epoch_seconds(F.col("trans_date"))
     if city:
         ctx = ctx.withColumn("city_gap", now - epoch_seconds(F.col("trans_date_1")))
@@ -121,6 +123,7 @@ def rule_hits(
     rules: tuple[str, ...] = EVENT_CODES,
     city_minutes: int = CITY_LIMIT_MINUTES,
     amount_minutes: int = AMOUNT_LIMIT_MINUTES,
+    hot_rows: int = 100_000,
 ) -> DataFrame:
     """One row per owned transaction with the rule outcomes.
 
@@ -131,7 +134,7 @@ def rule_hits(
     want_city = EVENT_CITY in rules
     want_amount = EVENT_AMOUNT in rules
     if want_city or want_amount:
-        ctx = card_context(fact, dimension, city=want_city, amount=want_amount)
+        ctx = card_context(fact, dimension, city=want_city, amount=want_amount, hot_rows=hot_rows)
         rows = ctx.select(
             "trans_id",
             "trans_date",

@@ -33,3 +33,19 @@ def test_report_plan_shape(spark, data_root):
     # Only the columns the rules need are read from the fact.
     read_schema = fact_scans[0].split("ReadSchema:")[1]
     assert "oper_type" not in read_schema and "load_dt" not in read_schema, read_schema
+
+
+def test_split_hot_cards_give_the_same_report(spark, data_root):
+    """Forcing the busiest cards through the chunked plan leaves the report unchanged."""
+    from collections import Counter
+
+    from cardsentry.plans.loads import backlog_state
+
+    st = backlog_state(FeedTables.load(spark, os.path.join(data_root, "sf0.001")))
+    when = F.lit("2024-06-01 00:00:00").cast("timestamp_ntz")
+
+    def report(hot_rows):
+        hits = rule_hits(st.fact, st.dimension, st.owners, st.blacklist, hot_rows=hot_rows)
+        return Counter(tuple(r) for r in report_rows(hits, when).collect())
+
+    assert report(40) == report(100_000)
