@@ -217,11 +217,19 @@ def report_rows(
     )
 
 
-def unreported(candidates: DataFrame, report: DataFrame) -> DataFrame:
+def unreported(candidates: DataFrame, report: DataFrame, *, null_safe: bool = False) -> DataFrame:
     """Candidate rows whose (event_dt, passport, event_type) is not in the report.
 
-    Plain equality, so a null passport never matches and such rows repeat on every
-    build; rows of one build never suppress each other.
+    By default plain equality, so a null passport never matches and such rows
+    repeat on every build; rows of one build never suppress each other.  With
+    ``null_safe`` a null passport matches a null passport, so nothing repeats.
     """
-    seen = report.select("event_dt", "passport", "event_type")
-    return candidates.join(seen, ["event_dt", "passport", "event_type"], "left_anti")
+    keys = ["event_dt", "passport", "event_type"]
+    if not null_safe:
+        return candidates.join(report.select(*keys), keys, "left_anti")
+    seen = report.select(*[F.col(k).alias("_seen_" + k) for k in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col("_seen_" + k))
+        cond = c if cond is None else cond & c
+    return candidates.join(seen, cond, "left_anti")

@@ -103,10 +103,16 @@ def build_report(
     *,
     dedupe: bool = False,
 ) -> DataFrame:
-    """Append the rule hits not reported before; returns the appended rows."""
+    """Append the rule hits not reported before; returns the appended rows.
+
+    With ``dedupe`` each (transaction, rule) gives one row and the guard against
+    earlier rows is null-safe, so a hit with a null passport is reported once.
+    """
     owners = owner_view(feeds.bank_cards, feeds.bank_accounts, feeds.bank_clients)
     hits = rule_hits(wh.fact(), wh.dimension(), owners, wh.blacklist())
-    rows = unreported(report_rows(hits, ts_literal(report_dt), dedupe=dedupe), wh.report())
+    rows = unreported(
+        report_rows(hits, ts_literal(report_dt), dedupe=dedupe), wh.report(), null_safe=dedupe
+    )
     wh.append("report", rows.withColumn("run_id", F.lit(run_id)))
     return wh.report_of_run(run_id)
 

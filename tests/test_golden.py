@@ -199,3 +199,16 @@ def test_create_tables_is_idempotent(spark):
     assert wh.fact().count() == 0 and wh.report().count() == 0
     assert wh.dimension().count() == 0 and wh.marks().count() == 0
     assert wh.read_staging("stg_transactions").columns[0] == "transaction_id"
+
+
+def test_dedupe_reports_each_hit_once(spark):
+    wh = Warehouse.scratch(spark, "golden-dedupe")
+    day1 = _deliveries(DAY1, "", 6)
+    day2 = _deliveries(DAY2, "", 6)
+    again = _deliveries(DAY2, "r", 9)
+    totals = []
+    for i, listing in enumerate([day1, day1 + day2, day1 + day2 + again]):
+        process_deliveries(spark, wh, _feeds(spark, listing), report_dt=f"2021-03-0{i + 2} 07:00:00", dedupe=True)
+        totals.append(wh.report().count())
+    # The null-passport contract hit is not repeated and 203 gives one passport row.
+    assert totals == [3, 8, 8]
