@@ -93,3 +93,17 @@ def test_manifest_names_and_order(spark):
     assert [r["file_id"] for r in rows] == ["f8", "f3", "f2", "f1", "f7"]
     assert [r["seq"] for r in rows] == [1, 2, 3, 4, 5]
     assert rows[-1]["file_date"] is None
+
+
+def test_conform_binds_by_name_and_rejects_long_text(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from pyspark.sql import types as T
+
+    from cardsentry.schemas import conform
+
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("n", T.IntegerType())])
+    df = spark.createDataFrame([("7", "xy", "extra")], "n string, a string, z string")
+    assert [tuple(r) for r in conform(df, schema, {"a": 5}).collect()] == [("xy", 7)]
+    with pytest.raises(PySparkException):
+        conform(df, schema, {"a": 1}).collect()
