@@ -415,3 +415,15 @@ CARD_VELOCITY_SQL = WAREHOUSE_CTES + (
     "CAST(sum(CASE WHEN oper_result = 'REJECT' THEN 1 ELSE 0 END) AS BIGINT) AS rejections "
     "FROM fact WHERE trans_date IS NOT NULL GROUP BY ALL HAVING count(*) > 5"
 )
+
+TRANSACTION_CORRECTIONS_SQL = WAREHOUSE_CTES + (
+    ", acc AS (SELECT * FROM tlr WHERE transaction_id IS NOT NULL "
+    "AND file_id IN (SELECT file_id FROM tv WHERE accepted)) "
+    "SELECT transaction_id, "
+    "count(DISTINCT {'d': transaction_date, 'a': amount, 'c': card_num, 't': oper_type, "
+    "'r': oper_result, 'm': terminal}) AS versions, "
+    "first(file_id ORDER BY okey) AS first_file_id, last(file_id ORDER BY okey) AS last_file_id, "
+    "(SELECT amt FROM fact f WHERE f.trans_id = acc.transaction_id) AS kept_amt, "
+    "last(amount ORDER BY okey) AS last_amt "
+    "FROM acc GROUP BY transaction_id HAVING versions > 1"
+)
