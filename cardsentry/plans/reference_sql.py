@@ -427,3 +427,12 @@ TRANSACTION_CORRECTIONS_SQL = WAREHOUSE_CTES + (
     "last(amount ORDER BY okey) AS last_amt "
     "FROM acc GROUP BY transaction_id HAVING versions > 1"
 )
+
+CHECK_FOREIGN_KEY_SQL = (
+    "SELECT 'bank_accounts' AS child_table, account_num AS child_key, client AS missing_ref "
+    "FROM bank_accounts a WHERE client IS NOT NULL "
+    "AND NOT EXISTS (SELECT 1 FROM bank_clients c WHERE c.client_id = a.client) "
+    "UNION ALL "
+    "SELECT 'bank_cards', card_num, account_num FROM bank_cards k WHERE account_num IS NOT NULL "
+    "AND NOT EXISTS (SELECT 1 FROM bank_accounts a WHERE a.account_num = k.account_num)"
+)
