@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsentry.llm.bloom import bloom_filter
 from cardsentry.llm.components import connected_components
 from cardsentry.llm.hashing import mix, shingle_sets
 from cardsentry.operators.lineage import materialize
@@ -163,14 +164,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     blocks = members.groupBy("hub").agg(
         F.ceil(F.sum(F.col("size") + DOCUMENT_WEIGHT) / BLOCK_WEIGHT).cast("int").alias("blocks")
     )
-    places = (
+    places = materialize(
         members.join(blocks, "hub")
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("hub", "blocks", "block")).alias("places"))
     )
+    # Most documents resemble no other; the filter keeps their texts from being moved.
+    compared = bloom_filter(places.select("doc_id"), places.count())
     tasks = (
-        docs.join(places, "doc_id")
+        docs.where(compared.may_hold(F.col("doc_id")))
+        .join(places, "doc_id")
         .select("doc_id", "text", F.explode("places").alias("place"))
         .select("doc_id", "text", "place.*", F.explode(F.expr("sequence(0, place.blocks - 1)")).alias("other"))
         .where("blocks = 1 or block != other")

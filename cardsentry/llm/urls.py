@@ -16,10 +16,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsentry.llm.bloom import BloomFilter, bloom_filter
 from cardsentry.operators.lineage import materialize
 
-#: Bits for each key of a level, and bits that a key sets.
-BITS, HASHES = 10, 5
 #: Keys of one cascade; its first level then takes 10 MB.  A longer list gets several
 #: cascades, each for its share of the hosts and in its own pass over the pages.
 CASCADE_KEYS = 8_000_000
@@ -61,52 +60,23 @@ def fitting_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     return found
 
 
-class Level(NamedTuple):
-    """One Bloom filter: its number, its size in 64-bit words, and a one-row table of them."""
-
-    number: int
-    size: int
-    words: DataFrame
-
-    def places(self, key: Column) -> list[Column]:
-        return [F.pmod(F.xxhash64(key, F.lit(self.number), F.lit(i)), F.lit(self.size * 64)) for i in range(HASHES)]
-
-    def may_hold(self, key: Column) -> Column:
-        """Whether the filter takes ``key`` for one of its own."""
-        words = self.words.scalar()
-        set_bits = [F.getbit(F.get(words, F.floor(p / 64).cast("int")), (p % 64).cast("int")) == 1 for p in self.places(key)]
-        return reduce(lambda a, b: a & b, set_bits)
-
-
-def _level(number: int, keys: DataFrame, n: int) -> Level:
-    level = Level(number, math.ceil(max(1, n) * BITS / 64), keys)
-    bits = (
-        keys.select(F.explode(F.array(*level.places(F.col("key")))).alias("place"))
-        .groupBy(F.floor(F.col("place") / 64).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(place % 64))")).alias("bits"))
-    )
-    every = keys.sparkSession.range(level.size).withColumnRenamed("id", "word").join(bits, "word", "left")
-    row = every.agg(F.sort_array(F.collect_list(F.struct("word", F.coalesce("bits", F.lit(0)).alias("bits")))).alias("words"))
-    return level._replace(words=materialize(row.select(F.col("words.bits").alias("words"))))
-
-
-def cascade(listed: DataFrame, others: DataFrame) -> list[Level]:
+def cascade(listed: DataFrame, others: DataFrame) -> list[BloomFilter]:
     """Filters that tell the keys of ``listed`` from those of ``others`` without mistake.
 
     Both have one column ``key`` without nulls or repeats, and no key in common.
     """
     levels, inside, outside = [], listed, others
     while n := inside.count():
-        levels.append(_level(len(levels), inside, n))
+        levels.append(bloom_filter(inside, n, seed=len(levels)))
         inside, outside = materialize(outside.where(levels[-1].may_hold(F.col("key")))), inside
     return levels
 
 
-def is_listed(levels: list[Level], key: Column) -> Column:
+def is_listed(levels: list[BloomFilter], key: Column) -> Column:
     """Whether ``key`` is listed: the first level that doesn't hold it decides."""
     answer = F.lit(len(levels) % 2 == 1)
     for level in reversed(levels):
-        answer = F.when(~level.may_hold(key), F.lit(level.number % 2 == 1)).otherwise(answer)
+        answer = F.when(~level.may_hold(key), F.lit(level.seed % 2 == 1)).otherwise(answer)
     return answer
 
 
