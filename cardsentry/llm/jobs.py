@@ -30,12 +30,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words the weighted training mix takes."""
-    docs = read(spark, data_dir, "documents").select("doc_id", "source", "text")
-    taken = mixing.mix(docs).groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
-    sizes = docs.select("doc_id", "source", mixing.n_words(F.col("text")).alias("size"))
+    sizes = mixing.text_sizes(read(spark, data_dir, "documents"))
+    taken = mixing.mix(sizes).groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
     targets = mixing.source_targets(sizes)
     found = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).join(taken, "doc_id", "left")
-    return found.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    return found.select("doc_id", sizes["size"], "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,13 @@ def n_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text.cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def text_sizes(docs: DataFrame) -> DataFrame:
+    """Count the words of each document once: ``doc_id``, ``source`` and ``size``, stored."""
+    return materialize(
+        docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), n_words(F.col("text")).alias("size"))
+    )
+
+
 def source_targets(sizes: DataFrame, share: float = 1.5, most: float = 2.0) -> DataFrame:
     """Return ``source``, ``source_size``, ``target`` and ``source_no`` for each source.
 
@@ -77,10 +84,10 @@ def permuted(number: Column, n: Column, *key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), number.cast("long"), swap)
 
 
-def mix(docs: DataFrame, block_words: int = 512, shard_blocks: int = 1024, seed: int = 0) -> DataFrame:
+def mix(sizes: DataFrame, block_words: int = 512, shard_blocks: int = 1024, seed: int = 0) -> DataFrame:
     """Return the pieces of the mix, each a run of words of one document.
 
-    ``docs`` has ``doc_id``, ``source`` and ``text``.  A piece has ``shard``, ``slot`` (a
+    ``sizes`` is what ``text_sizes`` returns.  A piece has ``shard``, ``slot`` (a
     number that orders and tells apart the blocks of a shard), ``start`` (its first word's
     place in the block), ``doc_id``, ``first_word`` (from 0), ``n_words``, and its source's
     ``source_size`` and ``target``.  Blocks have ``block_words`` words but for a source's last.
@@ -88,9 +95,6 @@ def mix(docs: DataFrame, block_words: int = 512, shard_blocks: int = 1024, seed:
     documents without a word are in no piece.  Rows that repeat a ``doc_id`` each count.
     Reruns give the same mix.
     """
-    sizes = materialize(
-        docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), n_words(F.col("text")).alias("size"))
-    )
     targets = materialize(source_targets(sizes))
     place = F.xxhash64(F.lit(seed), "doc_id")
     sized = sizes.where("size > 0").join(targets, sizes["source"].eqNullSafe(targets["source"]))
@@ -118,7 +122,8 @@ def mix(docs: DataFrame, block_words: int = 512, shard_blocks: int = 1024, seed:
             (F.col("to") - F.col("from")).alias("n_words"),
         )
     )
-    slots = _slots(targets, block_words, shard_blocks, seed)
+    # Slots unfold from a row for each source, so the size of that row says nothing of theirs.
+    slots = _slots(targets, block_words, shard_blocks, seed).hint("merge")
     return (
         slots.join(blocks, ["source_no", "block"])
         .where("start < length")
@@ -173,7 +178,7 @@ def mixed_texts(docs: DataFrame, **options: int) -> DataFrame:
 
     Rows that repeat a ``doc_id`` are taken as one document, whichever comes first.
     """
-    pieces = mix(docs, **options)
+    pieces = mix(text_sizes(docs), **options)
     columns = [F.col(c) for c in ("shard", "slot", "start", "first_word", "n_words", "source_size", "target")]
     wanted = pieces.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("pieces"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
