@@ -6,25 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.llm import benchmarks, credentials, licences, lines, mixing, personal, quality, rules, similarity, urls
+from cardsentry.llm.labels import held_out
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def labelled_documents(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> DataFrame:
-    """Text and quality label of the labelled documents that may be learned from."""
-    docs = read(spark, data_dir, "documents") if docs is None else docs
-    labels = read(spark, data_dir, "labels").where("quality is not null").select("doc_id", "quality")
-    return docs.select("doc_id", "text").join(labels.where(~quality.held_out(F.col("doc_id"))), "doc_id")
+def labels_to_learn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality labels but for those kept to measure results on."""
+    return read(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality by compression; a third of the ids is never learned from."""
-    model = quality.fit(labelled_documents(spark, data_dir))
-    found = quality.score(read(spark, data_dir, "documents"), model)
+    docs = read(spark, data_dir, "documents")
+    found = quality.score(docs, quality.fit(docs, labels_to_learn(spark, data_dir)))
     return found.select(
-        "doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
 
 
@@ -39,9 +38,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep or reject every document by fixed limits and by rules learned from labels."""
-    learned = rules.fit(labelled_documents(spark, data_dir))
+    docs = read(spark, data_dir, "documents")
+    learned = rules.fit(docs, labels_to_learn(spark, data_dir))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    found = rules.statistics(read(spark, data_dir, "documents")).withColumn("base_failed", failed)
+    found = rules.statistics(docs).withColumn("base_failed", failed)
     counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return found.select(*counts, "base_failed", (~F.col("base_failed") & rules.verdict(learned)).alias("kept"))
 

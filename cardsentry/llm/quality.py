@@ -14,9 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsentry.llm.labels import labelled_sample
+
 #: Bytes compressed at once: short enough for the dictionaries to matter throughout a text.
 PIECE = 256
 DICTIONARY_BYTES = 400 * 1024
@@ -94,23 +96,23 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0] / scale), float(beta[1] - beta[0] * x.mean() / scale)
 
 
-def fit(labelled: DataFrame, most_rows: int = 6000, most_chars: int = 4096) -> QualityModel:
-    """Learn from ``doc_id``, ``text`` and ``quality`` (1 good, 0 bad).
+def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 4000, most_chars: int = 4096) -> QualityModel:
+    """Learn from the ``text`` of ``docs`` and the ``quality`` (1 good, 0 bad) in ``labels``.
 
-    The model is fitted on a sample of bounded size: at most ``most_rows`` texts of each
-    class, in the order of a hash of their id, and of each text at most ``most_chars``
-    characters, from a place that the hash picks.  Rows without text or label are left
-    out.  If a class has fewer than two texts, every text gets the share of good labels.
+    Both have ``doc_id``.  The model is fitted on a sample of bounded size: at most
+    ``most_rows`` texts of each class, and of each text at most ``most_chars`` characters,
+    from a place that a hash of the id picks.  Rows without text or label are left out.  If a
+    class has fewer than two texts, every text gets the share of good labels.
     """
     place = F.xxhash64("doc_id")
-    start = F.pmod(F.shiftright(place, 7), F.greatest(F.length("text") - most_chars, F.lit(0)) + 1)
-    labelled = labelled.where("length(text) > 0").select(
-        place.alias("place"), F.expr("int(quality)").alias("good"), F.substring("text", start.cast("int") + 1, F.lit(most_chars)).alias("text")
+    start = F.pmod(F.shiftright(place, 7), F.greatest(F.length("text") - most_chars, F.lit(0)) + 1).cast("int") + 1
+    rows = (
+        labelled_sample(docs, labels, [F.col("quality") == 1, F.col("quality") == 0], most_rows)
+        .where("length(text) > 0")
+        .select(place.alias("place"), "quality", F.substring("text", start, F.lit(most_chars)).alias("text"))
+        .collect()
     )
-    sample = {
-        good: [r["text"] for r in labelled.where(F.col("good") == good).orderBy("place", "text").limit(most_rows).collect()]
-        for good in (0, 1)
-    }
+    sample = {k: [r["text"] for r in sorted(rows) if r["quality"] == k] for k in (0, 1)}
     if min(len(sample[0]), len(sample[1])) < 2:
         share = (len(sample[1]) + 0.5) / (len(sample[0]) + len(sample[1]) + 1)
         return QualityModel(b"\n" * 8, b"\n" * 8, 0.0, 0.0, float(np.log(share / (1 - share))))
@@ -135,11 +137,6 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.mapInArrow(scores, "doc_id long, score double")
 
 
-def held_out(doc_id: Column) -> Column:
-    """Whether a document is kept from learning, to measure the scores on."""
-    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
-
-
 def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.5) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text scores ``least`` or more."""
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

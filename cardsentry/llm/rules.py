@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.llm.hashing import WHITE_SPACE, counts_by_text, find_words, hash_words, run_hashes, text_blocks
+from cardsentry.llm.labels import labelled_sample
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_exclamations"]
 #: Words in a window whose repetition counts.
@@ -152,15 +153,14 @@ def learn(rows: dict[str, np.ndarray], bad: np.ndarray, precision: float = 0.9)
     return rules
 
 
-def fit(labelled: DataFrame, most_rows: int = 20_000) -> list[list[Condition]]:
-    """Learn from ``doc_id``, ``text`` and ``quality`` (0 bad) of a sample of bounded size.
+def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> list[list[Condition]]:
+    """Learn from the ``text`` of ``docs`` and the ``quality`` (0 bad) in ``labels``, by ``doc_id``.
 
-    The sample has at most ``most_rows`` rows, in the order of a hash of their id; only their
-    statistics reach the driver.  Without bad rows the list is empty, and nothing is rejected.
+    At most ``most_rows`` labelled rows are used, and only their statistics reach the driver.
+    Without bad rows the list is empty, and nothing is rejected.
     """
-    labelled = labelled.where("quality is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
-    labels = labelled.select(F.col("doc_id").cast("long"), "text", "quality")
-    texts = labels.select(F.expr("doc_id * 2 + int(quality = 0)").alias("doc_id"), "text")
+    sample = labelled_sample(docs, labels, [F.col("quality").isNotNull()], most_rows)
+    texts = sample.select(F.expr("doc_id * 2 + int(quality = 0)").alias("doc_id"), "text")
     named = features()
     table = statistics(texts).select("doc_id", *(c.alias(k) for k, c in named.items())).toPandas()
     table = table.iloc[np.lexsort([table[k] for k in named] + [table["doc_id"] * 2654435761 % 2**32])]

@@ -17,7 +17,7 @@ from cardsentry.operators.lineage import checkpoint_root
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the compression classifier takes for bad."""
-    model = quality.fit(jobs.labelled_documents(spark, sf_dir, docs))
+    model = quality.fit(docs, jobs.labels_to_learn(spark, sf_dir))
     return quality.keep_good(docs, model)
 
 

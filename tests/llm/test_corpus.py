@@ -114,12 +114,12 @@ def test_quality_of_unseen_texts(spark):
     bad = [text(rng).replace(" ", "*** ") for _ in range(300)]
     rows = [(i, t, int(i < 300)) for i, t in enumerate(good + bad)]
     labelled = spark.createDataFrame([*rows, (900, None, 1), (901, "x", None)], "doc_id long, text string, quality int")
-    model = quality.fit(labelled.where("doc_id % 3 > 0"))
+    model = quality.fit(labelled, labelled.where("doc_id % 3 > 0"))
     found = by_id(quality.score(labelled, model))
     right = [(found[i]["score"] >= 0.5) == bool(q) for i, _, q in rows if i % 3 == 0]
     assert np.mean(right) > 0.97 and 0 <= found[900]["score"] <= 1
     assert quality.keep_good(labelled, model).columns == labelled.columns
-    lone = quality.fit(labelled.where("quality = 1"))
+    lone = quality.fit(labelled, labelled.where("quality = 1"))
     assert min(r["score"] for r in quality.score(labelled, lone).collect()) > 0.9
 
 
@@ -135,10 +135,10 @@ def test_statistics_and_learned_rules(spark):
     texts = [t.upper() if i % 5 == 0 else t.replace(" ", "# ") if i % 5 == 1 else t for i, t in enumerate(texts)]
     labels = F.when(F.col("doc_id") % 5 < 2, 0).otherwise(1)
     docs = table(spark, texts).withColumn("quality", labels)
-    learned = rules.fit(docs)
+    learned = rules.fit(docs, docs)
     kept = rules.statistics(docs).select("doc_id", rules.verdict(learned).alias("kept")).collect()
     assert all(r["kept"] == (r["doc_id"] % 5 >= 2) for r in kept)
-    assert rules.fit(docs.limit(0)) == []
+    assert rules.fit(docs, docs.limit(0)) == []
 
 
 def test_leaked_items_are_found_wherever_they_stand(spark):
