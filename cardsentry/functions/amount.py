@@ -19,7 +19,7 @@ from cardsentry.functions.text import is_blank
 AMOUNT_TYPE = "decimal(18,2)"
 
 # Optionally signed decimal number with an optional exponent, after clean-up.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def normalized_amount_text(raw: Column) -> Column:

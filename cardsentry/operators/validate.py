@@ -273,7 +273,7 @@ def validate_reference_files(
             F.count_distinct(
                 F.struct("terminal_type", "terminal_city", "terminal_address")
             ).alias("_versions"),
-            F.count(F.lit(1)).alias("_rows"),
+            F.count_if(F.col("row_reason").isNull()).alias("_rows"),
         )
         .where(F.col("_versions") > 1)
         .groupBy("file_id")

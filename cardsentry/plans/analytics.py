@@ -190,7 +190,8 @@ def transaction_corrections(accepted_lines: DataFrame, fact: DataFrame) -> DataF
         F.count_distinct("_v").alias("versions"),
         F.min_by("file_id", "_okey").alias("first_file_id"),
         F.max_by("file_id", "_okey").alias("last_file_id"),
-        F.max_by(F.col("_v.amount"), "_okey").alias("last_amt"),
+        # A last file that repeats the id with several amounts counts with the highest.
+        F.max_by(F.col("_v.amount"), F.struct("_okey", "_v.amount")).alias("last_amt"),
     )
     kept = fact.select(F.col("trans_id").alias("transaction_id"), F.col("amt").alias("kept_amt"))
     return (
@@ -221,11 +222,11 @@ def card_velocity(fact: DataFrame, threshold: int = 5) -> DataFrame:
     ts = F.col("trans_date")
     hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
     return (
-        fact.where(ts.isNotNull())
+        fact.where(ts.isNotNull() & F.col("card_num").isNotNull())
         .groupBy("card_num", hour.alias("hour_start"))
         .agg(
             F.count(F.lit(1)).alias("transactions"),
-            F.sum((F.col("oper_result") == "REJECT").cast("long")).alias("rejections"),
+            F.count_if(F.col("oper_result") == "REJECT").alias("rejections"),
         )
         .where(F.col("transactions") > F.lit(threshold))
     )

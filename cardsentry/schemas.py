@@ -16,9 +16,9 @@ KINDS = KIND_ORDER
 
 # Valid delivery names: anchored and case-sensitive, with a DDMMYYYY stamp.
 FILE_NAME_PATTERNS = {
-    "transactions": r"^transactions_([0-9]{8})\.txt$",
-    "terminals": r"^terminals_([0-9]{8})\.xlsx$",
-    "passport_blacklist": r"^passport_blacklist_([0-9]{8})\.xlsx$",
+    "transactions": r"^transactions_([0-9]{8})\.txt\z",
+    "terminals": r"^terminals_([0-9]{8})\.xlsx\z",
+    "passport_blacklist": r"^passport_blacklist_([0-9]{8})\.xlsx\z",
 }
 
 # Maximum text lengths of the staged feed columns.

@@ -42,7 +42,5 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cards
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if not spark.conf.get("spark.checkpoint.dir", None) and spark.sparkContext.getCheckpointDir() is None:
-        folder = tempfile.mkdtemp(prefix="cardsentry-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cardsentry-checkpoint-"))
     return spark

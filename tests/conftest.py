@@ -22,9 +22,7 @@ def spark() -> SparkSession:
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
-        folder = tempfile.mkdtemp(prefix="cardsentry-test-checkpoint-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cardsentry-test-checkpoint-"))
     yield session
 
 
