@@ -12,8 +12,9 @@ and the streaming ingestion.  For the deliveries not yet in the ledger it:
 4. upserts the per-feed load marks and replaces the staging tables;
 5. evaluates the four rules over the whole history and appends the hits not
    reported before (same time, passport and rule);
-6. records the consumed deliveries in the ledger, after the report, so a crash
-   before that point replays them and the keyed merges absorb the replay.
+6. records the consumed deliveries in the ledger, last of all, so a crash before that
+   point repeats the run: ids stored by files that the ledger lacks don't count as
+   known, and nothing is stored twice.
 
 With nothing pending it writes nothing.  A bad file is quarantined and the run goes
 on with the others.
@@ -24,6 +25,7 @@ from __future__ import annotations
 import logging
 import time
 import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
@@ -31,7 +33,6 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.operators.checks import assert_keys
 from cardsentry.operators.lineage import materialize
 from cardsentry.operators.merges import new_rows, upsert
 from cardsentry.operators.rules import report_rows, rule_hits, unreported
@@ -67,7 +68,9 @@ class RunOutcome:
     processed: bool
     report: DataFrame
     verdicts: DataFrame | None
-    new_fact: DataFrame | None = None
+    #: Cards in the run's accepted lines, stored by this run or by an earlier attempt.
+    cards: DataFrame | None = None
+    #: Terminals that the run's files inserted or changed, in this attempt or an earlier one.
     changed_terminals: DataFrame | None = None
 
 
@@ -128,11 +131,13 @@ def process_deliveries(
     with_report: bool = True,
     dedupe: bool = False,
     by_delivery: bool = False,
+    before_ledger: Callable[[RunOutcome], None] | None = None,
 ) -> RunOutcome:
     """Load the pending deliveries among ``files`` (default: all) and build the report.
 
     ``by_delivery`` applies the files in arrival order rather than processing
-    order, as a stream of deliveries does.
+    order, as a stream of deliveries does.  ``before_ledger`` is called with the outcome
+    while a stop would still repeat the run.
     """
     run_id = uuid.uuid4().hex
     if files is None:
@@ -145,7 +150,7 @@ def process_deliveries(
 
     with _step("validate"):
         backlog = Backlog.assess(
-            feeds, pending, known_ids=wh.fact().select("trans_id"), by_delivery=by_delivery
+            feeds, pending, known_ids=wh.settled_ids(), by_delivery=by_delivery
         )
     verdicts = backlog.verdicts
     # At most six (kind, accepted) pairs: which steps this run has work for.
@@ -154,40 +159,34 @@ def process_deliveries(
 
     if any(not ok for _, ok in present):
         with _step("quarantine"):
-            wh.append(
+            wh.append_once(
                 "quarantine_files",
                 verdicts.where(~F.col("accepted")).select(
                     "file_id", "file_name", "kind", "reason", "bad_lines"
                 ),
             )
-            wh.append("quarantine_lines", backlog.quarantined_lines())
+            wh.append_once("quarantine_lines", backlog.quarantined_lines())
 
-    fresh_fact = None
     if "transactions" in accepted_kinds:
         with _step("fact"):
-            fresh_fact = materialize(new_rows(wh.fact(), backlog.fact_rows(), ["trans_id"]))
-            assert_keys(fresh_fact, ["trans_id"], "transaction fact")
-            wh.append_fact(fresh_fact)
-    else:
-        fresh_fact = spark.createDataFrame([], wh.fact().schema)
+            rows = backlog.fact_rows(with_file=True).drop("file_date")
+            wh.append_fact(materialize(new_rows(wh.fact(), rows, ["trans_id"])))
 
     if "passport_blacklist" in accepted_kinds:
         with _step("blacklist"):
             fresh_bl = materialize(
                 new_rows(wh.blacklist(), backlog.blacklist_rows(), ["passport_num", "entry_dt"])
             )
-            assert_keys(fresh_bl, ["passport_num", "entry_dt"], "blacklist fact")
             wh.append("fact_blacklist", fresh_bl)
 
-    changed_terminals = None
     if "terminals" in accepted_kinds:
         with _step("dimension"):
             current = wh.dimension() if wh.has_snapshot("dim_terminals") else None
             dimension, changes = backlog.dimension(current)
             changes = materialize(changes)
-            changed_terminals = changes.select("terminal_id").distinct()
-            wh.write_snapshot("dim_terminals", dimension)
-            wh.append("terminal_changes", changes.select(
+            # The log comes first: after a stop between the two, the changes are found again.
+            dimension = materialize(dimension)
+            wh.append_once("terminal_changes", changes.select(
                 "file_id",
                 "terminal_id",
                 "change",
@@ -199,6 +198,7 @@ def process_deliveries(
                 F.col("new_terminal_address").alias("new_address"),
                 "at",
             ))
+            wh.write_snapshot("dim_terminals", dimension)
     elif not wh.has_snapshot("dim_terminals"):
         wh.write_snapshot("dim_terminals", spark.createDataFrame([], wh.dimension().schema))
 
@@ -214,6 +214,18 @@ def process_deliveries(
     else:
         report = spark.createDataFrame([], REPORT)
 
+    changed = wh.read("terminal_changes").join(pending.select("file_id"), "file_id", "left_semi")
+    outcome = RunOutcome(
+        run_id,
+        True,
+        report,
+        verdicts,
+        backlog.accepted_lines().select("card_num").distinct(),
+        changed.select("terminal_id").distinct(),
+    )
+    if before_ledger is not None:
+        before_ledger(outcome)
+
     status = F.when(F.col("accepted"), F.lit("loaded")).otherwise(F.lit("rejected"))
     wh.append(
         "ledger",
@@ -221,7 +233,8 @@ def process_deliveries(
             "file_id", "file_name", status.alias("status"), ts_literal(report_dt).alias("recorded_after")
         ),
     )
-    return RunOutcome(run_id, True, report, verdicts, fresh_fact, changed_terminals)
+    backlog.txn.unpersist()
+    return outcome
 
 
 def replay_by_day(

@@ -119,8 +119,24 @@ class Warehouse:
     def fact(self) -> DataFrame:
         return self.read("fact_transactions")
 
+    def settled_ids(self) -> DataFrame:
+        """``trans_id`` of the fact rows whose file is in the ledger.
+
+        A run that stopped before its ledger entry leaves rows that the next run loads
+        again; until then they don't count as known.
+        """
+        path = self.path("fact_transactions")
+        if not self._exists(path):
+            return self.spark.createDataFrame([], "trans_id string")
+        rows = self.spark.read.schema("trans_id string, file_id string").parquet(path)
+        return rows.join(self.read("ledger").select("file_id"), "file_id", "left_semi").select("trans_id")
+
+    def append_once(self, name: str, rows: DataFrame) -> None:
+        """Append the rows of files that the table has none of, so a repeated run adds nothing."""
+        self.append(name, rows.join(self.read(name).select("file_id"), "file_id", "left_anti").select(*rows.columns))
+
     def append_fact(self, rows: DataFrame) -> None:
-        """Append fact rows, partitioned by transaction day.
+        """Append fact rows with the ``file_id`` that brought them, partitioned by transaction day.
 
         The rebalance hint lets adaptive execution gather each day's rows into few
         files while splitting a day that is too large for one task.
