@@ -3,10 +3,3 @@
 Each module holds one operator over a table of documents; ``jobs`` applies them to a
 folder of tables.  Nothing outside this package depends on it.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Functions that run in Python workers travel with their code, so executors need no copy of it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
