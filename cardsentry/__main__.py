@@ -40,9 +40,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = configure(SparkSession.builder.appName("cardsentry").getOrCreate())
     if args.command == "daily":
         wh = Warehouse(spark, args.warehouse)
-        outcome = process_deliveries(
-            spark, wh, inbox_feeds(spark, args.inbox, args.master), report_dt=args.report_dt
-        )
+        feeds = inbox_feeds(spark, args.inbox, args.master, consumed=wh.read("ledger"))
+        outcome = process_deliveries(spark, wh, feeds, report_dt=args.report_dt)
         print("nothing pending" if not outcome.processed else f"report rows appended: {outcome.report.count()}")
     else:
         df = getattr(jobs, args.name)(spark, args.data)

@@ -70,7 +70,7 @@ def card_context(
         carry.update({"trans_date": 3, "amt": 3, "oper_result": 3})
     if with_ids:
         carry["trans_id"] = 3 if amount else 1
-    ctx = look_back(rows, carry, hot_rows=hot_rows)
+    ctx = look_back(rows, carry, hot_rows=hot_rows, keys=fact.select("card_num"))
     now = epoch_seconds(F.col("trans_date"))
     if city:
         ctx = ctx.withColumn("city_gap", now - epoch_seconds(F.col("trans_date_1")))

@@ -6,10 +6,10 @@ card order (time, then id), and sometimes the row's position.  A plain
 one corporate card can hold a large share of all rows.  ``look_back`` finds the hot
 keys first and splits only their histories into short time chunks:
 
-0. Keys with more than ``hot_rows`` rows are hot.  At most ``max_hot_keys`` of
-   them (the busiest, found with a distributed top-k over a map-side-combined
-   count) are split, so the hot-key list has a proven size bound; every other key
-   is one chunk.  Without hot keys the plan is a single plain window.
+0. Keys with more than ``hot_rows`` rows are hot.  Their table comes from a count that
+   is combined before the shuffle, and a join marks their rows, so any number of keys
+   can be hot; every other key is one chunk.  Without hot keys the plan is a single
+   plain window.
 1. Within each (key, chunk) a window computes positions and look-backs of up to
    ``depth`` rows, and marks the chunk's last ``depth`` rows (its tail).
 2. The tails of hot keys, at most ``depth`` rows per chunk, are windowed per key
@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.functions.timeparse import minute_index
+from cardsentry.operators.lineage import materialize
 
 # Chunk index for rows without a time: after every real chunk.
 _LAST_CHUNK = 2**62
@@ -45,40 +46,31 @@ def look_back(
     with_position: bool = False,
     chunk_minutes: int = 1,
     hot_rows: int = 100_000,
-    max_hot_keys: int = 10_000,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``{c}_{k}``: column ``c`` of the row ``k`` places earlier in key order.
 
     ``carry`` maps each column to its look-back depth.  With ``with_position`` a
     ``rn`` column (position from 1 in key order) is added too.  Null keys form one
-    group; null times sort last.
+    group; null times sort last.  ``keys`` may give the key column of ``df`` from a
+    simpler plan, to count by.
     """
     depth = max(carry.values()) if carry else 1
     cols = list(carry)
-    hot_keys = [
-        r[0]
-        for r in df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > F.lit(hot_rows))
-        .orderBy(F.desc("_n"))
-        .limit(max_hot_keys)
-        .select(key)
-        .collect()
-    ]
-    if not hot_keys:
+    counts = (df if keys is None else keys).groupBy(F.col(key).alias("_key")).count()
+    hot = materialize(counts.where(F.col("count") > hot_rows).select("_key", F.lit(True).alias("_hot")))
+    if hot.isEmpty():
         return _plain_look_back(df, carry, key, time, tiebreak, with_position)
 
-    keyed = df.withColumn("_g", F.struct(F.col(key).alias("k")))
-    known = [k for k in hot_keys if k is not None]
-    is_hot = F.col(key).isin(known) if known else F.lit(False)
-    if len(known) < len(hot_keys):
-        is_hot = is_hot | F.col(key).isNull()
+    marked = df.join(hot, df[key].eqNullSafe(hot["_key"]), "left").drop("_key")
     bucket = F.coalesce(
         F.floor(minute_index(F.col(time)) / F.lit(chunk_minutes)).cast("long"),
         F.lit(_LAST_CHUNK),
     )
-    base = keyed.withColumn("_hot", F.coalesce(is_hot, F.lit(False))).withColumn(
-        "_c", F.when(F.col("_hot"), bucket).otherwise(F.lit(0).cast("long"))
+    base = (
+        marked.withColumn("_g", F.struct(F.col(key).alias("k")))
+        .withColumn("_hot", F.coalesce("_hot", F.lit(False)))
+        .withColumn("_c", F.when(F.col("_hot"), bucket).otherwise(F.lit(0).cast("long")))
     )
 
     w1 = Window.partitionBy("_g", "_c").orderBy(F.asc_nulls_last(time), F.asc(tiebreak))

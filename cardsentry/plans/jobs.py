@@ -21,6 +21,7 @@ from cardsentry.operators.enrich import (
     transaction_lookback as _transaction_lookback,
     transaction_sequence as _transaction_sequence,
 )
+from cardsentry.operators.lineage import materialize
 from cardsentry.operators.merges import first_versions, new_rows, replay_dimension, scd1
 from cardsentry.operators.rules import report_rows, rule_hits, unreported
 from cardsentry.operators.validate import validate_reference_files as _validate_reference
@@ -32,11 +33,12 @@ from cardsentry.plans.replay import replay_report
 from cardsentry.plans.warehouse import Warehouse
 from cardsentry.schemas import EVENT_AMOUNT, EVENT_CITY, EVENT_CONTRACT, EVENT_PASSPORT
 from cardsentry.sources.feeds import blacklist_lines, terminal_lines, transaction_lines
+from cardsentry.sources.files import read_files
 from cardsentry.sources.manifest import classify_deliveries, file_manifest as _file_manifest
 from cardsentry.sources.manifest import order_key
 from cardsentry.sources.manifest import redelivered_files as _redelivered_files
 from cardsentry.sources.master import owner_view
-from cardsentry.sources.tables import FeedTables
+from cardsentry.sources.tables import FeedTables, read_table
 
 MERGE_CUTOVER = "2024-04-15"
 REPORT_COLUMNS = ["event_dt", "passport", "fio", "phone", "event_type", "report_dt"]
@@ -526,3 +528,18 @@ def terminal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("new_terminal_address").alias("new_address"),
         "at",
     )
+
+
+def read_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of every delivered file, decoded from its bytes; unreadable files are set aside."""
+    delivered = read_table(spark, data_dir, "raw_files")
+    listing = delivered.drop("content").withColumn("size_bytes", F.lit(None).cast("long"))
+    files = classify_deliveries(listing).where(F.col("file_date").isNotNull()).select("file_id", "file_name", "kind")
+    rows = materialize(read_files(delivered.select("file_id", "content").join(files, "file_id")))
+    wh = Warehouse.scratch(spark, "raw-files")
+    unread = rows.where("problem is not null").join(files.select("file_id", "file_name"), "file_id")
+    wh.append_once(
+        "quarantine_files",
+        unread.select("file_id", "file_name", "kind", F.col("problem").alias("reason"), F.lit(0).cast("long").alias("bad_lines")),
+    )
+    return rows.where("problem is null").select("file_id", "row_no", "kind", "fields")

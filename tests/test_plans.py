@@ -6,9 +6,13 @@ import os
 
 from pyspark.sql import functions as F
 
+from cardsentry.functions.amount import amount_is_valid
+from cardsentry.functions.timeparse import parse_timestamp
 from cardsentry.operators.rules import report_rows, rule_hits
+from cardsentry.plans.analytics import card_velocity
 from cardsentry.plans.daily import process_deliveries
 from cardsentry.plans.warehouse import Warehouse
+from cardsentry.schemas import FILE_NAME_PATTERNS
 from cardsentry.sources.master import owner_view
 from cardsentry.sources.tables import FeedTables
 
@@ -49,3 +53,18 @@ def test_split_hot_cards_give_the_same_report(spark, data_root):
         return Counter(tuple(r) for r in report_rows(hits, when).collect())
 
     assert report(40) == report(100_000)
+
+
+def test_velocity_leaves_out_rows_without_a_card(spark):
+    rows = [("K", "2024-03-01 10:00:00", None)] * 6 + [(None, "2024-03-01 10:00:00", "REJECT")] * 9
+    fact = spark.createDataFrame(rows, "card_num string, trans_date string, oper_result string")
+    found = card_velocity(fact.withColumn("trans_date", F.col("trans_date").cast("timestamp_ntz"))).collect()
+    assert [(r["card_num"], r["transactions"], r["rejections"]) for r in found] == [("K", 6, 0)]
+
+
+def test_a_trailing_line_break_is_no_part_of_a_value(spark):
+    texts = spark.createDataFrame([("12,50", "2024-03-01 10:00:00", "transactions_01032024.txt")], "a string, t string, n string")
+    for end, valid in (("", True), ("\n", False)):
+        row = texts.select(*(F.concat(c, F.lit(end)).alias(c) for c in texts.columns))
+        found = row.select(amount_is_valid(F.col("a")), parse_timestamp(F.col("t")).isNotNull(), F.col("n").rlike(FILE_NAME_PATTERNS["transactions"]))
+        assert tuple(found.first()) == (valid,) * 3
