@@ -1,6 +1,7 @@
 """Command line: run the daily load from an inbox folder, or one named job.
 
-    python -m cardsentry daily --inbox DIR --master DIR --warehouse DIR [--report-dt TS]
+    python -m cardsentry daily --inbox DIR (--master DIR | --master-schema NAME) --warehouse DIR
+                               [--report-dt TS] [--labels]
     python -m cardsentry job NAME --data DIR [--out DIR]
 
 ``daily`` lists the raw files in the inbox folder, loads the pending ones into the
@@ -19,6 +20,7 @@ from pyspark.sql import SparkSession
 from cardsentry.plans import jobs
 from cardsentry.plans.daily import process_deliveries
 from cardsentry.plans.warehouse import Warehouse
+from cardsentry.schemas import EVENT_LABELS
 from cardsentry.session import configure
 from cardsentry.sources.files import inbox_feeds
 
@@ -28,7 +30,10 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     daily = sub.add_parser("daily", help="load pending deliveries of an inbox folder")
     daily.add_argument("--inbox", required=True)
-    daily.add_argument("--master", required=True, help="folder with bank_* Parquet tables")
+    master = daily.add_mutually_exclusive_group(required=True)
+    master.add_argument("--master", help="folder with bank_* Parquet tables")
+    master.add_argument("--master-schema", help="catalog schema with the bank_* tables")
+    daily.add_argument("--labels", action="store_true", help="name the rules in words, not codes")
     daily.add_argument("--warehouse", required=True)
     daily.add_argument("--report-dt", default=datetime.now().strftime("%Y-%m-%d %H:%M:%S"))
     job = sub.add_parser("job", help="run one job over a folder of feed tables")
@@ -40,8 +45,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = configure(SparkSession.builder.appName("cardsentry").getOrCreate())
     if args.command == "daily":
         wh = Warehouse(spark, args.warehouse)
-        feeds = inbox_feeds(spark, args.inbox, args.master, consumed=wh.read("ledger"))
-        outcome = process_deliveries(spark, wh, feeds, report_dt=args.report_dt)
+        feeds = inbox_feeds(spark, args.inbox, args.master, wh.read("ledger"), args.master_schema)
+        outcome = process_deliveries(spark, wh, feeds, report_dt=args.report_dt, labels=EVENT_LABELS if args.labels else None)
         print("nothing pending" if not outcome.processed else f"report rows appended: {outcome.report.count()}")
     else:
         df = getattr(jobs, args.name)(spark, args.data)

@@ -124,12 +124,14 @@ def rule_hits(
     city_minutes: int = CITY_LIMIT_MINUTES,
     amount_minutes: int = AMOUNT_LIMIT_MINUTES,
     hot_rows: int = 100_000,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per owned transaction with the rule outcomes.
 
     Columns: trans_id, trans_date, card_num, client_id, passport_num, fio, phone,
     n_passport (report rows of the passport rule: matching entries, or 1 if only
     expired), contract_hit, city_hit, amount_hit.  Rules not asked for are false.
+    ``keep`` names columns among ``FACT_RULE_COLUMNS`` to carry along.
     """
     want_city = EVENT_CITY in rules
     want_amount = EVENT_AMOUNT in rules
@@ -141,6 +143,7 @@ def rule_hits(
             "card_num",
             (city_hop(city_minutes) if want_city else F.lit(False)).alias("city_hit"),
             (amount_guess(amount_minutes) if want_amount else F.lit(False)).alias("amount_hit"),
+            *keep,
         )
     else:
         rows = fact.select(
@@ -149,6 +152,7 @@ def rule_hits(
             "card_num",
             F.lit(False).alias("city_hit"),
             F.lit(False).alias("amount_hit"),
+            *keep,
         )
     owned = card_owner(rows, owners)
     day = F.to_date(F.col("trans_date"))
@@ -178,6 +182,7 @@ def rule_hits(
         contract.alias("contract_hit"),
         "city_hit",
         "amount_hit",
+        *keep,
     )
 
 
@@ -187,20 +192,23 @@ def report_rows(
     *,
     dedupe: bool = False,
     keep: tuple[str, ...] = (),
+    labels: dict[str, str] | None = None,
 ) -> DataFrame:
     """Report rows of rule hits: one per (transaction, rule), passport repeated per entry.
 
     With ``dedupe`` the passport rule gives one row per transaction as well.
-    ``keep`` names extra hit columns to carry along (such as ``card_num``).
+    ``keep`` names extra hit columns to carry along (such as ``card_num``).  ``labels``
+    gives texts that stand for the rules' codes, such as ``schemas.EVENT_LABELS``.
     """
+    labels = labels or {}
     n_pass = F.least(F.col("n_passport"), F.lit(1)) if dedupe else F.col("n_passport")
     empty = F.array().cast("array<string>")
 
     def one(flag: str, code: str) -> Column:
-        return F.when(F.col(flag), F.array(F.lit(code))).otherwise(empty)
+        return F.when(F.col(flag), F.array(F.lit(labels.get(code, code)))).otherwise(empty)
 
     codes = F.concat(
-        F.array_repeat(F.lit(EVENT_PASSPORT), n_pass),
+        F.array_repeat(F.lit(labels.get(EVENT_PASSPORT, EVENT_PASSPORT)), n_pass),
         one("contract_hit", EVENT_CONTRACT),
         one("city_hit", EVENT_CITY),
         one("amount_hit", EVENT_AMOUNT),

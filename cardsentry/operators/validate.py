@@ -17,7 +17,6 @@ number of rounds is bounded by the length of the longest dependency chain.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -184,14 +183,13 @@ def validate_transaction_files(
     order = order if order is not None else order_key()
     files = _files(manifest, ("transactions",))
     ranked = lines.withColumn("_rank", _rank_of("line_reason", TRANSACTION_REASONS))
-    per_id = (
+    per_id = materialize(
         ranked.groupBy("file_id", "transaction_id")
         .agg(
             F.count(F.lit(1)).alias("_n"),
             F.min("_rank").alias("_r"),
             F.count(F.col("_rank")).alias("_bad"),
         )
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     file_local = per_id.groupBy("file_id").agg(
         F.min("_r").alias("local_rank"), F.sum("_bad").alias("_local_bad")

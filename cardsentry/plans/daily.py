@@ -80,7 +80,7 @@ def pending_deliveries(wh: Warehouse, files: DataFrame) -> DataFrame:
     return files.where(F.col("file_date").isNotNull()).join(done, "file_id", "left_anti")
 
 
-def _write_staging(wh: Warehouse, backlog: Backlog, kinds: set[str]) -> None:
+def write_staging(wh: Warehouse, backlog: Backlog, kinds: set[str]) -> None:
     """Leave each staging table holding its feed's last accepted file of this run."""
     last = backlog.last_accepted_files()
     if "transactions" in kinds:
@@ -105,16 +105,19 @@ def build_report(
     run_id: str,
     *,
     dedupe: bool = False,
+    labels: dict[str, str] | None = None,
 ) -> DataFrame:
     """Append the rule hits not reported before; returns the appended rows.
 
     With ``dedupe`` each (transaction, rule) gives one row and the guard against
-    earlier rows is null-safe, so a hit with a null passport is reported once.
+    earlier rows is null-safe, so a hit with a null passport is reported once.  ``labels``
+    stand for the rules' codes; a warehouse should keep to one set of them, since hits
+    reported under another label count as new.
     """
     owners = owner_view(feeds.bank_cards, feeds.bank_accounts, feeds.bank_clients)
     hits = rule_hits(wh.fact(), wh.dimension(), owners, wh.blacklist())
     rows = unreported(
-        report_rows(hits, ts_literal(report_dt), dedupe=dedupe), wh.report(), null_safe=dedupe
+        report_rows(hits, ts_literal(report_dt), dedupe=dedupe, labels=labels), wh.report(), null_safe=dedupe
     )
     wh.append("report", rows.withColumn("run_id", F.lit(run_id)))
     return wh.report_of_run(run_id)
@@ -131,12 +134,14 @@ def process_deliveries(
     with_report: bool = True,
     dedupe: bool = False,
     by_delivery: bool = False,
+    labels: dict[str, str] | None = None,
     before_ledger: Callable[[RunOutcome], None] | None = None,
 ) -> RunOutcome:
     """Load the pending deliveries among ``files`` (default: all) and build the report.
 
     ``by_delivery`` applies the files in arrival order rather than processing
-    order, as a stream of deliveries does.  ``before_ledger`` is called with the outcome
+    order, as a stream of deliveries does.  ``labels`` stand for the rules' codes in the
+    report.  ``before_ledger`` is called with the outcome
     while a stop would still repeat the run.
     """
     run_id = uuid.uuid4().hex
@@ -150,7 +155,7 @@ def process_deliveries(
 
     with _step("validate"):
         backlog = Backlog.assess(
-            feeds, pending, known_ids=wh.settled_ids(), by_delivery=by_delivery
+            feeds, pending, known_ids=wh.settled_ids(), by_delivery=by_delivery, kinds=kinds
         )
     verdicts = backlog.verdicts
     # At most six (kind, accepted) pairs: which steps this run has work for.
@@ -206,11 +211,11 @@ def process_deliveries(
         with _step("marks and staging"):
             marks = materialize(upsert(wh.marks(), backlog.marks(), ["entity_name"]))
             wh.write_snapshot("load_marks", marks)
-            _write_staging(wh, backlog, accepted_kinds)
+            write_staging(wh, backlog, accepted_kinds)
 
     if with_report:
         with _step("report"):
-            report = build_report(spark, wh, feeds, report_dt, run_id, dedupe=dedupe)
+            report = build_report(spark, wh, feeds, report_dt, run_id, dedupe=dedupe, labels=labels)
     else:
         report = spark.createDataFrame([], REPORT)
 
@@ -233,7 +238,6 @@ def process_deliveries(
             "file_id", "file_name", status.alias("status"), ts_literal(report_dt).alias("recorded_after")
         ),
     )
-    backlog.txn.unpersist()
     return outcome
 
 
@@ -267,4 +271,5 @@ __all__ = [
     "process_deliveries",
     "replay_by_day",
     "ts_literal",
+    "write_staging",
 ]

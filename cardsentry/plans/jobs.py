@@ -26,19 +26,19 @@ from cardsentry.operators.merges import first_versions, new_rows, replay_dimensi
 from cardsentry.operators.rules import report_rows, rule_hits, unreported
 from cardsentry.operators.validate import validate_reference_files as _validate_reference
 from cardsentry.operators.validate import validate_transaction_files as _validate_transactions
-from cardsentry.plans import analytics
-from cardsentry.plans.daily import DEFAULT_REPORT_DT, process_deliveries, ts_literal
+from cardsentry.plans import analytics, investigations
+from cardsentry.plans.daily import DEFAULT_REPORT_DT, process_deliveries, ts_literal, write_staging
 from cardsentry.plans.loads import TERMINAL_ATTRS, Backlog, WarehouseState, backlog_state
 from cardsentry.plans.replay import replay_report
 from cardsentry.plans.warehouse import Warehouse
-from cardsentry.schemas import EVENT_AMOUNT, EVENT_CITY, EVENT_CONTRACT, EVENT_PASSPORT
+from cardsentry.schemas import EVENT_AMOUNT, EVENT_CITY, EVENT_CONTRACT, EVENT_PASSPORT, KINDS
 from cardsentry.sources.feeds import blacklist_lines, terminal_lines, transaction_lines
-from cardsentry.sources.files import read_files
+from cardsentry.sources.files import delivered_feeds, read_files
 from cardsentry.sources.manifest import classify_deliveries, file_manifest as _file_manifest
 from cardsentry.sources.manifest import order_key
 from cardsentry.sources.manifest import redelivered_files as _redelivered_files
 from cardsentry.sources.master import owner_view
-from cardsentry.sources.tables import FeedTables, read_table
+from cardsentry.sources.tables import FeedTables, master_tables, read_table
 
 MERGE_CUTOVER = "2024-04-15"
 REPORT_COLUMNS = ["event_dt", "passport", "fio", "phone", "event_type", "report_dt"]
@@ -143,7 +143,7 @@ def validate_reference_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction line that cannot be loaded, raw text and reason."""
-    backlog = Backlog.assess(_feeds(spark, data_dir))
+    backlog = Backlog.assess(_feeds(spark, data_dir), kinds=("transactions",))
     wh = Warehouse.scratch(spark, "quarantine")
     wh.append("quarantine_lines", backlog.quarantined_lines())
     return wh.read("quarantine_lines")
@@ -201,7 +201,9 @@ def load_blacklist_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_mark_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, the file date of its last accepted file."""
-    return _load(spark, data_dir, ("passport_blacklist", "terminals", "transactions"), "marks").marks()
+    wh = Warehouse.scratch(spark, "marks")
+    wh.write_snapshot("load_marks", Backlog.assess(_feeds(spark, data_dir)).marks())
+    return wh.marks()
 
 
 def load_mark_get(
@@ -217,16 +219,10 @@ def load_mark_get(
 
 def stage_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each staging table holds after the backlog: its feed's last accepted file."""
-    feeds = _feeds(spark, data_dir)
     wh = Warehouse.scratch(spark, "staging")
-    outcome = process_deliveries(spark, wh, feeds, with_report=False)
-    if outcome.verdicts is None:
-        return spark.createDataFrame([], "kind string, file_id string, row_count bigint")
-    last = (
-        outcome.verdicts.where(F.col("accepted"))
-        .groupBy("kind")
-        .agg(F.max_by("file_id", order_key()).alias("file_id"))
-    )
+    backlog = Backlog.assess(_feeds(spark, data_dir))
+    write_staging(wh, backlog, set(KINDS))
+    last = backlog.last_accepted_files()
     counts = (
         wh.read_staging("stg_transactions").select(F.lit("transactions").alias("kind"))
         .unionByName(wh.read_staging("stg_terminals").select(F.lit("terminals").alias("kind")))
@@ -263,8 +259,8 @@ def daily_replay_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- merges -----------------------------------------------------------------------
 
 
-def _split_backlog(spark: SparkSession, data_dir: str, cutover: str):
-    backlog = Backlog.assess(_feeds(spark, data_dir))
+def _split_backlog(spark: SparkSession, data_dir: str, cutover: str, kind: str):
+    backlog = Backlog.assess(_feeds(spark, data_dir), kinds=(kind,))
     before = F.col("file_date") < F.lit(cutover).cast("date")
     return backlog, before
 
@@ -273,7 +269,7 @@ def merge_transactions(
     spark: SparkSession, data_dir: str, cutover: str = MERGE_CUTOVER
 ) -> DataFrame:
     """Batch ids absent from the target fact, appended to it; returns the inserted rows."""
-    backlog, before = _split_backlog(spark, data_dir, cutover)
+    backlog, before = _split_backlog(spark, data_dir, cutover, "transactions")
     lines = backlog.accepted_lines().select(
         F.col("transaction_id").alias("trans_id"),
         F.col("transaction_date").alias("trans_date"),
@@ -299,7 +295,7 @@ def merge_transactions(
 
 def merge_blacklist(spark: SparkSession, data_dir: str, cutover: str = MERGE_CUTOVER) -> DataFrame:
     """Batch (passport, day) pairs absent from the target, appended; returns them."""
-    backlog, before = _split_backlog(spark, data_dir, cutover)
+    backlog, before = _split_backlog(spark, data_dir, cutover, "passport_blacklist")
     ids = backlog.accepted("passport_blacklist").select("file_id")
     rows = backlog.blacklist.join(ids, "file_id", "left_semi").select(
         "passport_num",
@@ -325,7 +321,7 @@ def scd1_terminals(
     run_dt: str = DEFAULT_REPORT_DT,
 ) -> DataFrame:
     """One SCD type 1 merge of the later terminal files into the earlier dimension."""
-    backlog, before = _split_backlog(spark, data_dir, cutover)
+    backlog, before = _split_backlog(spark, data_dir, cutover, "terminals")
     listings = backlog.terminal_listings()
     target, _ = replay_dimension(
         None,
@@ -502,19 +498,19 @@ def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids re-delivered with different content, with kept and last amounts."""
-    backlog = Backlog.assess(_feeds(spark, data_dir))
+    backlog = Backlog.assess(_feeds(spark, data_dir), kinds=("transactions",))
     return analytics.transaction_corrections(backlog.accepted_lines(), backlog.fact_rows())
 
 
 def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows that arrived in a file dated after their own day."""
-    backlog = Backlog.assess(_feeds(spark, data_dir))
+    backlog = Backlog.assess(_feeds(spark, data_dir), kinds=("transactions",))
     return analytics.late_transactions(backlog.fact_rows(with_file=True))
 
 
 def terminal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every insert and change the terminal feed makes, file by file."""
-    backlog = Backlog.assess(_feeds(spark, data_dir))
+    backlog = Backlog.assess(_feeds(spark, data_dir), kinds=("terminals",))
     _, changes = backlog.dimension()
     return changes.select(
         "file_id",
@@ -530,6 +526,44 @@ def terminal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fraud_cases(spark: SparkSession, data_dir: str, gap_hours: int = 24) -> DataFrame:
+    """Each client's flagged transactions as cases, so that one incident is handled once."""
+    st = _state(spark, data_dir)
+    return investigations.fraud_cases(rule_hits(st.fact, st.dimension, st.owners, st.blacklist, keep=("amt",)), gap_hours)
+
+
+def compromise_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terminals that later defrauded cards used unusually often beforehand."""
+    st = _state(spark, data_dir)
+    return investigations.compromise_points(st.fact, st.dimension)
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits that would appear or vanish if re-sent transactions replaced the loaded version."""
+    feeds = _feeds(spark, data_dir)
+    backlog = Backlog.assess(feeds)
+    st = backlog_state(feeds, backlog)
+    return investigations.correction_impact(backlog.accepted_lines(), st.fact, st.dimension, st.owners, st.blacklist)
+
+
+# -- files as delivered -----------------------------------------------------------
+
+
+def raw_daily_run(
+    spark: SparkSession, data_dir: str, first_dt: str = "2024-04-15 00:00:00", second_dt: str = DEFAULT_REPORT_DT
+) -> DataFrame:
+    """The report after two daily runs over delivered files, the first with those before ``first_dt``.
+
+    Each run decodes only the files that the ledger lacks.
+    """
+    wh = Warehouse.scratch(spark, "raw-daily")
+    delivered, master = read_table(spark, data_dir, "raw_files"), master_tables(spark, data_dir)
+    for files, report_dt in ((delivered.where(F.col("delivered_at") < ts_literal(first_dt)), first_dt), (delivered, second_dt)):
+        pending = files.join(wh.read("ledger").select("file_id"), "file_id", "left_anti")
+        process_deliveries(spark, wh, delivered_feeds(pending, master), report_dt=report_dt)
+    return wh.report()
+
+
 def read_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every delivered file, decoded from its bytes; unreadable files are set aside."""
     delivered = read_table(spark, data_dir, "raw_files")

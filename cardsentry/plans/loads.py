@@ -19,13 +19,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.operators.lineage import materialize
 from cardsentry.operators.merges import first_versions, replay_dimension
 from cardsentry.operators.validate import validate_reference_files, validate_transaction_files
+from cardsentry.schemas import KINDS
 from cardsentry.sources.feeds import blacklist_lines, terminal_lines, transaction_lines
 from cardsentry.sources.manifest import classify_deliveries, delivery_key, order_key
 from cardsentry.sources.master import owner_view
@@ -58,23 +58,30 @@ class Backlog:
         files: DataFrame | None = None,
         known_ids: DataFrame | None = None,
         by_delivery: bool = False,
+        kinds: tuple[str, ...] = KINDS,
     ) -> "Backlog":
         """Judge ``files`` (default: every valid delivery of the feeds).
 
         ``files`` are classified deliveries (``sources.manifest``);
         ``known_ids`` the ``trans_id`` column of facts loaded before them.  With
         ``by_delivery`` files are applied in arrival order instead of processing
-        order (file date first), as a stream sees them.
+        order (file date first), as a stream sees them.  Files of other feeds than
+        ``kinds`` are left out, and their rows are not read.
         """
         if files is None:
             files = classify_deliveries(feeds.inbox_files)
+        files = files.where(F.col("kind").isin(*kinds))
+
+        def rows(kind: str, table: DataFrame) -> DataFrame:
+            return table.where(F.lit(kind in kinds))
+
         # The checked lines feed the duplicate check, the verdicts, the quarantine
-        # and the fact; they are parsed once and kept (spilling to disk) for the run.
-        txn = transaction_lines(files, feeds.txn_lines).persist(StorageLevel.MEMORY_AND_DISK)
+        # and the fact; they are parsed once and stored for the run.
+        txn = materialize(transaction_lines(files, rows("transactions", feeds.txn_lines)))
         order = delivery_key() if by_delivery else order_key()
         t_verdicts, line_reasons = validate_transaction_files(files, txn, known_ids, order)
-        terms = terminal_lines(files, feeds.terminal_rows)
-        bls = blacklist_lines(files, feeds.blacklist_rows)
+        terms = terminal_lines(files, rows("terminals", feeds.terminal_rows))
+        bls = blacklist_lines(files, rows("passport_blacklist", feeds.blacklist_rows))
         r_verdicts = validate_reference_files(files, terms, bls)
         verdicts = materialize(
             t_verdicts.unionByName(r_verdicts).join(
@@ -204,7 +211,7 @@ def backlog_state(feeds: FeedTables, backlog: Backlog | None = None) -> Warehous
     backlog = backlog or Backlog.assess(feeds)
     dimension, _ = backlog.dimension()
     return WarehouseState(
-        fact=backlog.fact_rows().persist(StorageLevel.MEMORY_AND_DISK),
+        fact=materialize(backlog.fact_rows()),
         dimension=dimension,
         blacklist=backlog.blacklist_rows(),
         owners=owner_view(feeds.bank_cards, feeds.bank_accounts, feeds.bank_clients),

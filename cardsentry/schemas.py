@@ -54,10 +54,10 @@ EVENT_CITY = "city"
 EVENT_AMOUNT = "amount"
 EVENT_CODES = (EVENT_PASSPORT, EVENT_CONTRACT, EVENT_CITY, EVENT_AMOUNT)
 EVENT_LABELS = {
-    EVENT_PASSPORT: "Transaction with an expired or blocked passport",
-    EVENT_CONTRACT: "Transaction with an expired account contract",
-    EVENT_CITY: "Transactions in different cities within one hour",
-    EVENT_AMOUNT: "Attempt to guess the amount",
+    EVENT_PASSPORT: "passport expired or blacklisted",
+    EVENT_CONTRACT: "contract ended",
+    EVENT_CITY: "two cities within an hour",
+    EVENT_AMOUNT: "amount guessing",
 }
 
 # Default rule thresholds.

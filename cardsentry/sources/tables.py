@@ -30,6 +30,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def master_tables(spark: SparkSession, folder: str | None = None, schema: str | None = None) -> dict[str, DataFrame]:
+    """The bank's master tables by name, from a catalog schema or a folder of Parquet tables."""
+    names = [n for n in FEED_TABLE_NAMES if n.startswith("bank_")]
+    return {n: spark.table(f"{schema}.{n}") if schema else read_table(spark, folder, n) for n in names}
+
+
 @dataclass(frozen=True)
 class FeedTables:
     """The feed and master-data DataFrames one run works on."""
