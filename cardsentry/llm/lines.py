@@ -61,17 +61,19 @@ def name_runs(lines: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
 
 
 def _runs(words: np.ndarray, owner: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """From each line the shortest run with enough words, and to each text's end the shortest one."""
+    """The shortest runs with enough words that start, and those that end, at each line.
+
+    The lines of a passage that are too near its end to start a run inside it are in the run
+    that ends with it, so the runs of both kinds cover every passage with enough words.
+    """
     total = np.append(0, np.cumsum(words))
     number = np.arange(len(words))
-    ends = np.searchsorted(total, total[:-1] + least_words)
-    stop = np.searchsorted(owner, owner, "right")
-    fits = ends <= stop
-    final = np.flatnonzero(np.append(owner[1:] != owner[:-1], True)) if len(owner) else number
-    back = np.searchsorted(total, total[final + 1] - least_words, "right") - 1
-    back_fits = (total[final + 1] >= least_words) & (back >= np.searchsorted(owner, owner[final]))
-    starts = np.append(number[fits], back[back_fits])
-    lengths = np.append((ends - number)[fits], (final + 1 - back)[back_fits])
+    stops = np.searchsorted(total, total[:-1] + least_words)
+    fits = stops <= np.searchsorted(owner, owner, "right")
+    heads = np.searchsorted(total, total[1:] - least_words, "right") - 1
+    heads_fit = heads >= np.searchsorted(owner, owner)
+    starts = np.append(number[fits], heads[heads_fit])
+    lengths = np.append((stops - number)[fits], (number + 1 - heads)[heads_fit])
     pairs = np.unique(starts << 32 | lengths)
     return pairs >> 32, pairs & 0xFFFFFFFF
 

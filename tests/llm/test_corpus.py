@@ -108,6 +108,15 @@ def test_later_copies_of_long_passages_go_and_the_rest_stays(spark):
     assert found[5]["text"].strip() == ""
 
 
+def test_a_passage_amid_other_text_goes_to_its_last_line(spark):
+    rng = random.Random(13)
+    passage = " ".join(sentence(rng, n) for n in (10, 30, 10, 12))
+    texts = [f"{text(rng)} {passage} {text(rng)}", f"{text(rng)}\n{passage}\n{text(rng)}"]
+    found = by_id(lines.drop_repeated_runs(table(spark, texts)))
+    assert found[0]["text"] == texts[0]
+    assert found[1]["text"] == texts[1].replace(f"{passage}\n", "") and found[1]["cut_lines"] == 4
+
+
 def test_quality_of_unseen_texts(spark):
     rng = random.Random(7)
     good = [text(rng) for _ in range(300)]
