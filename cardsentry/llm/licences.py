@@ -11,12 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Sentences in plain form (lower case, words and numbers only) and their names.
+#: Sentences in plain form (lower case, words and numbers only) and their names; a star
+#: stands for up to twelve words, such as a holder's name.
 SENTENCES = {
     "released under the mit license": "mit",
     "licensed under the mit license": "mit",
     "the mit license": "mit",
+    "the mit license mit": "mit",
     "this project is licensed under the mit license": "mit",
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions": "mit-grant",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit-notice",
     "licensed under the apache license version 2 0": "apache-2",
     "licensed under the apache license version 2 0 the license": "apache-2",
     "you may obtain a copy of the license at": "copy-at",
@@ -24,11 +28,18 @@ SENTENCES = {
     "licensed under the gnu general public license version 3": "gpl-3",
     "this program is free software": "free-software",
     "you can redistribute it and or modify it under the terms of the gnu general public license": "gpl-terms",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation": "gpl-terms",
+    "you can redistribute it and or modify it under the terms of the gnu general public license version 2 as published by the free software foundation": "gpl-2",
     "you can redistribute it and or modify it under the terms of the gnu lesser general public license": "lgpl-terms",
+    "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation": "lgpl-terms",
+    "you can redistribute it and or modify it under the terms of the gnu library general public license as published by the free software foundation": "lgpl-terms",
+    "either version 2 of the license or at your option any later version": "from-2",
+    "either version 2 1 of the license or at your option any later version": "from-2.1",
+    "either version 3 of the license or at your option any later version": "from-3",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd-terms",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-names",
+    "neither the name of * nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-names",
     "licensed under cc by nc 4 0": "cc-by-nc-4",
     "licensed under cc by sa 4 0": "cc-by-sa-4",
     "licensed under cc by 4 0": "cc-by-4",
@@ -39,11 +50,18 @@ SENTENCES = {
 RULES = (
     ("BSD-3-Clause", ("bsd-terms", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-terms", "bsd-source", "bsd-binary")),
-    ("LGPL", ("free-software", "lgpl-terms")),
-    ("GPL", ("free-software", "gpl-terms")),
+    ("LGPL-3.0-or-later", ("lgpl-terms", "from-3")),
+    ("LGPL-2.1-or-later", ("lgpl-terms", "from-2.1")),
+    ("LGPL-2.0-or-later", ("lgpl-terms", "from-2")),
+    ("LGPL", ("lgpl-terms",)),
+    ("GPL-3.0-or-later", ("gpl-terms", "from-3")),
+    ("GPL-2.0-or-later", ("gpl-terms", "from-2")),
+    ("GPL", ("gpl-terms",)),
+    ("GPL-2.0", ("gpl-2",)),
     ("GPL-3.0", ("gpl-3",)),
     ("Apache-2.0", ("apache-2", "copy-at")),
     ("Apache-2.0", ("apache-2",)),
+    ("MIT", ("mit-grant", "mit-notice")),
     ("MIT", ("mit",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-4",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-4",)),
@@ -52,16 +70,32 @@ RULES = (
 )
 
 
+#: What ends a sentence, besides a line.
+_END = r"[;:!?|]|\.(?![a-z0-9])"
+#: White space, comment marks and punctuation within a line.
+_BETWEEN = r"(?:(?<![^\n])(?:dnl|rem))?[^a-z0-9|\n]+"
+#: Notices have a comma or a semicolon here.
+_EITHER = r"[ \n]{1,3}(?=either[ \n]{1,3}version )"
+
+
+def _pattern(sentence: str) -> str:
+    """A sentence in plain form as a pattern that lets single line feeds stand between words."""
+    words = ["[a-z0-9]+(?:[ |\\n]{1,4}[a-z0-9]+){0,11}?[|]?" if w == "*" else w for w in sentence.split()]
+    return "(?: ?\\n ?| )".join(words)
+
+
 def sentence_names(text: Column, sentences: dict[str, str]) -> Column:
     """The names of the known sentences of a text, in order.
 
-    Sentences end at a line feed, a semicolon or colon, or a full stop before white space.
+    A sentence starts and ends with a line, or at a semicolon, colon or full stop.  It may
+    run over several lines, with comment marks before each, but not over an empty one.
     """
-    known = F.create_map(*(F.lit(x) for pair in sentences.items() for x in pair))
-    parts = F.split(F.lower(text), r"[\n;:]|\.(?=\s|$)")
-    short = F.filter(parts, lambda s: F.length(s) <= 2 * max(map(len, sentences)))
-    plain = F.transform(short, lambda s: F.trim(F.regexp_replace(s, "[^a-z0-9]+", " ")))
-    return F.filter(F.transform(plain, lambda s: F.element_at(known, s)), lambda name: name.isNotNull())
+    patterns = {_pattern(s): sentences[s] for s in sorted(sentences, key=len, reverse=True)}
+    plain = F.regexp_replace(F.regexp_replace(F.lower(text), _END, "|"), _BETWEEN, " ")
+    plain = F.regexp_replace(plain, _EITHER, "|")
+    start, end = r"(?:^|[|\n]) ?(?:(?:[0-9]{1,2}|[a-z]) )?", r"(?= ?(?:[|\n]|$))"
+    found = F.regexp_extract_all(plain, F.lit(f"{start}({'|'.join(patterns)}){end}"), F.lit(1))
+    return F.transform(found, lambda s: F.coalesce(*(F.when(s.rlike(f"^(?:{p})$"), F.lit(name)) for p, name in patterns.items())))
 
 
 def licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules: tuple = RULES) -> DataFrame:

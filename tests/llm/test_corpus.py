@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -233,6 +234,38 @@ def test_licences_follow_ordered_rules(spark):
     assert [found[i]["licences"] for i in range(5)] == [["MIT"], ["Apache-2.0"], ["BSD-2-Clause"], [], []]
 
 
+def test_licence_notices_are_found_in_wrapped_comments(spark):
+    gnu = (
+        "This {0} is free software{1} you can redistribute it and/or modify it under the terms of the GNU {2} Public License "
+        "as published by the Free Software Foundation{3} either version {4} of the License, or (at your option) any later version."
+    )
+    notices = {
+        "MIT": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated '
+        'documentation files (the "Software"), to deal in the Software without restriction, including without limitation the '
+        "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+        "persons to whom the Software is furnished to do so, subject to the following conditions:\n\nThe above copyright notice "
+        "and this permission notice shall be included in all copies or substantial portions of the Software.",
+        "GPL-3.0-or-later": gnu.format("program", ":", "General", ",", "3"),
+        "GPL-2.0-or-later": gnu.format("program", ";", "General", ";", "2"),
+        "LGPL-2.1-or-later": gnu.format("library", ";", "Lesser General", ";", "2.1"),
+        "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+        "that the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this "
+        "list of conditions and the following disclaimer.\n\n(2) Redistributions in binary form must reproduce the above copyright "
+        "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with "
+        "the distribution.\n\n* Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.",
+        "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+        "compliance with the License. You may obtain a copy of the License at\n\nhttp://www.apache.org/licenses/LICENSE-2.0",
+    }
+    texts = [
+        "Some file\n" + "\n".join(mark + line for part in notice.split("\n") for line in textwrap.wrap(part, width) or [""])
+        for notice in notices.values()
+        for mark, width in (("", 1000), ("", 70), (" *     ", 60), ("# ", 40), ("dnl ", 76))
+    ]
+    found = by_id(licences.licences(table(spark, [*texts, "Not licensed under the MIT License."])))
+    assert [found[i]["licences"] for i in range(len(texts) + 1)] == [[name] for name in notices for _ in range(5)] + [[]]
+
+
 def test_personal_data_spans(spark):
     # Numbers and addresses are made up for the test.
     cases = {
