@@ -1,13 +1,15 @@
 """Passwords, keys and tokens left in texts.
 
 Assignments, access keys and long hexadecimal strings are found by their form.  Other
-strings are candidates when they are long and mix characters; a window slides over each,
+strings are candidates when they are long; a window slides over each,
 its character counts are updated by one in and one out, and a window whose Shannon entropy
-is high for its class of characters gives the string away.  Known harmless forms are let go.
+is high for its class of characters gives the string away.  Words and known harmless forms
+are let go.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 from collections.abc import Iterator
@@ -27,15 +29,23 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
 WINDOW = 20
 #: Bits a character in a window of 20 that random strings of a class nearly always exceed.
-LEAST_BITS = {"digits": 2.9, "hex": 2.9, "mixed": 3.7}
-#: Harmless strings that look random: identifiers with fixed groups, paths, words joined by hyphens.
+LEAST_BITS = {"digits": 2.5, "hex": 2.9, "letters": 3.2, "one case": 3.4, "mixed": 3.6}
+#: Harmless strings that look random: identifiers with fixed groups, and stand-ins for secrets.
 ALLOWED = re.compile(
     r"[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}"
-    r"|(?:[A-Za-z]+[-_/=+])*[A-Za-z]+[-_/=+]*"
-    r"|[0-9=+/_-]+"
-    r"|.*(?:example|sample|placeholder|dummy|xxxx|1234567).*",
+    r"|.*(?:example|sample|placeholder|dummy|xxxx|1234567|abcdefg).*",
     re.IGNORECASE,
 )
+#: The letters that often follow each letter in words of English, German, French and Spanish.
+_FOLLOWERS = {
+    "a": "bcdegilmnoprstu", "b": "aeilou", "c": "aehiklortu", "d": "aeilorstu", "e": "abcdefghilmnopqrstuvwx",
+    "f": "aefilortu", "g": "aeinrs", "h": "aehilnorst", "i": "abcdefglmnoprstvz", "k": "e", "l": "adeilostuy",
+    "m": "abeiop", "n": "abcdefghiklnorstuv", "o": "bcdfilmnoprstuw", "p": "aefiloprt", "q": "u",
+    "r": "acdegilmnorstuy", "s": "acehilopstuy", "t": "acehilnoprstuyz", "u": "abeilmnprstx", "v": "aei",
+    "w": "ahi", "x": "t", "y": "pt", "z": "eu",
+}
+_PAIRS = {a + b for a, others in _FOLLOWERS.items() for b in others}
+_RUN = re.compile(r"[a-z]+|[0-9]+")
 
 _GAIN = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
@@ -58,13 +68,35 @@ def highest_entropy(text: str, window: int = WINDOW) -> float:
     return best
 
 
+def _worded(text: str) -> bool:
+    """Whether a string consists of words and short numbers, joined or not.
+
+    In words most letters are followed by one that often follows them, and letters and digits
+    rarely take turns.
+    """
+    runs = list(_RUN.finditer(text.lower()))
+    turns = sum(a.end() == b.start() for a, b in itertools.pairwise(runs))
+    if 8 * turns > len(text) or any(len(r[0]) > 8 and r[0].isdigit() for r in runs):
+        return False
+    pairs = [a + b for r in runs if r[0].isalpha() for a, b in itertools.pairwise(r[0])]
+    return sum(p in _PAIRS for p in pairs) >= 0.7 * len(pairs)
+
+
+def _class(text: str) -> str:
+    """The class in ``LEAST_BITS`` of a string's letters and digits."""
+    own = re.sub("[^A-Za-z0-9]", "", text)
+    if own.isdigit():
+        return "digits"
+    if own.isalpha():
+        return "letters"
+    if not own.strip("0123456789abcdefABCDEF"):
+        return "hex"
+    return "one case" if own in (own.lower(), own.upper()) else "mixed"
+
+
 def _random(text: str) -> bool:
     """Whether a string holds a random-looking window and has no harmless form."""
-    if ALLOWED.fullmatch(text):
-        return False
-    kind = "digits" if text.isdigit() else "hex" if not text.strip("0123456789abcdefABCDEF") else "mixed"
-    has = (any(c.isdigit() for c in text), any(c.islower() for c in text), any(c.isupper() for c in text))
-    return sum(has) >= (3 if kind == "mixed" else 2) and highest_entropy(text) >= LEAST_BITS[kind]
+    return highest_entropy(text) >= LEAST_BITS[_class(text)] and not ALLOWED.fullmatch(text) and not _worded(text)
 
 
 def find_secrets(text: str | None) -> list[tuple[int, int, int]]:

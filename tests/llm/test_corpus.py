@@ -294,6 +294,17 @@ def test_secrets():
     assert found("123e4567-e89b-12d3-a456-426614174000 /usr/share/doc-base/documents internationalization") == []
 
 
+def test_random_strings_of_every_kind_are_secrets_and_words_are_not():
+    # The strings are drawn at random for the test.
+    rng = random.Random(14)
+    lower, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    for kind in (lower + digits, lower.upper() + "234567", lower, lower.upper(), lower + lower.upper(), digits, lower + lower.upper() + digits):
+        drawn = ["".join(rng.choices(kind, k=31)) for _ in range(200)]
+        assert sum(credentials.find_secrets(f"see {t} there") == [(4, 3, 35)] for t in drawn) >= 196
+    harmless = "getElementsByTagName2 covid-19-vaccine-rollout-2021 2024-01-10/2024-02-11 /usr/local/lib/python3/site-packages donaudampfschifffahrt"
+    assert credentials.find_secrets(harmless) == []
+
+
 def test_sliding_entropy_equals_a_fresh_count():
     rng = random.Random(12)
     for _ in range(50):
