@@ -12,8 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Characters before a span that are searched for words that speak of it.
+#: Characters before and after a span that are searched for words that speak of it.
 CONTEXT = 40
+#: What stands between the members of a list, which share the words around it.
+_LINK = r"^[^\p{L}\p{N}]*(?:(?:and|or)[^\p{L}\p{N}]+)?$"
 #: Score from which a span of a kind that needs proof is kept.
 LEAST_SCORE = 0.8
 
@@ -48,6 +50,22 @@ _MOD_97 = """aggregate(
     (a, c) -> if(c = '', a, if(c between '0' and '9', a * 10 + int(c), a * 100 + ascii(c) - 55) % 97),
     a -> a = 1)"""
 
+#: Countries by the length of their IBANs.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG UA", 29: "BR EG PS QA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban(length: int, countries: str) -> str:
+    groups, rest = divmod(length - 4, 4)
+    last = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+    return rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{last}"
+
+
 # An address, or a part of an IP number, can only begin where its characters do or where the
 # last match ended; saying so keeps long runs of letters and digits from being tried again
 # and again.  A card number is a whole chain of digits with single spaces or hyphens.
@@ -80,7 +98,7 @@ KINDS = (
     Kind(
         "iban",
         r"[A-Z]{2}[0-9]{2}",
-        r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b",
+        rf"\b(?:{'|'.join(_iban(*c) for c in _IBAN_LENGTHS.items())})\b",
         _MOD_97,
         0.9,
         "iban|account|bank",
@@ -104,20 +122,36 @@ def _spans(text: str, kind: Kind) -> str:
     """The kept spans of one kind, as an SQL expression.
 
     A text splits into the pieces between matches; the lengths of pieces and matches add up
-    to each match's place in code points.
+    to each match's place in code points.  One pass forwards looks for words before each
+    match, and one backwards for words after it and keeps the spans.
     """
-    score = f"double({kind.score} + if(lower(x.before) rlike '{kind.context}', 0.2, 0))"
+    before = f"right(concat(a.near, x.before), {CONTEXT})"
+    told_before = f"lower({before}) rlike '{kind.context}' or (a.told and x.link)"
+    told_after = f"(lower(a.near) rlike '{kind.context}' or (a.told and a.link))"
+    score = f"double({kind.score} + if(x.told or {told_after}, 0.2, 0))"
     kept = kind.check if kind.name in CERTAIN else f"({kind.check}) and {score} >= {LEAST_SCORE}"
+    match = "struct<start: int, found: string, after: string, link: boolean, told: boolean>"
     return f"""if({text} rlike r'{kind.hint}', aggregate(
-        filter(
+        reverse(aggregate(
             zip_with(split({text}, r'{kind.pattern}', -1), regexp_extract_all({text}, r'{kind.pattern}', 0),
-                     (piece, found) -> named_struct('gap', length(piece), 'before', right(piece, {CONTEXT}), 'found', found)),
-            x -> x.found is not null),
-        named_struct('at', 0, 'spans', cast(array() as array<{_SPAN}>)),
+                     (piece, found) -> named_struct(
+                         'gap', length(piece), 'before', right(piece, {CONTEXT}), 'after', left(piece, {CONTEXT}),
+                         'link', length(piece) <= {CONTEXT} and piece rlike r'{_LINK}', 'found', coalesce(found, ''))),
+            named_struct('at', 0, 'near', '', 'told', false, 'matches', cast(array() as array<{match}>)),
+            (a, x) -> named_struct(
+                'at', a.at + x.gap + length(x.found),
+                'near', right(concat(a.near, x.before, x.found), {CONTEXT}),
+                'told', {told_before},
+                'matches', concat(a.matches, array(named_struct(
+                    'start', a.at + x.gap, 'found', x.found, 'after', x.after, 'link', x.link, 'told', {told_before})))),
+            a -> a.matches)),
+        named_struct('near', '', 'told', false, 'link', false, 'spans', cast(array() as array<{_SPAN}>)),
         (a, x) -> named_struct(
-            'at', a.at + x.gap + length(x.found),
-            'spans', if({kept},
-                concat(a.spans, array(named_struct('kind', '{kind.name}', 'start', a.at + x.gap, 'end', a.at + x.gap + length(x.found), 'score', least({score}, double(1))))),
+            'near', left(concat(x.after, x.found, a.near), {CONTEXT}),
+            'told', {told_after},
+            'link', x.link,
+            'spans', if(x.found != '' and {kept},
+                concat(array(named_struct('kind', '{kind.name}', 'start', x.start, 'end', x.start + length(x.found), 'score', least({score}, double(1)))), a.spans),
                 a.spans)),
         a -> a.spans), cast(array() as array<{_SPAN}>))"""
 

@@ -274,12 +274,16 @@ def test_personal_data_spans(spark):
         "pay 4111 1111 1111 1111 or 4111 1111 1111 1112": "card:4:23",
         "call +49 (30) 1234-5678 +1 23": "phone:5:23",
         "IBAN GB82 WEST 1234 5698 7654 32, GB83 WEST 1234 5698 7654 32": "iban:5:32",
-        "my ssn is 123-45-6789, part 123-45-6780": "ssn:10:21",
+        "IBAN ES91 2100 0418 4502 0005 1332 BIC": "iban:5:34",
+        "my ssn is 123-45-6789, part 123-45-6780": "ssn:10:21,ssn:28:39",
+        "SSN " + ", ".join(["123-45-6789"] * 9): ",".join(f"ssn:{i}:{i + 11}" for i in range(4, 120, 13)),
+        ", ".join(["123-45-6789"] * 9) + " are social security numbers": ",".join(f"ssn:{i}:{i + 11}" for i in range(0, 116, 13)),
+        "part 123-45-6789": "",
         "1 " * 30_000 + "a@b" * 3000: "",
     }
     found = personal.personal_spans(table(spark, list(cases)))
     found = by_id(found.select("doc_id", personal.spans_as_text(F.col("spans")).alias("text")))
-    assert [found[i]["text"].replace(",ssn:28:39", "") for i in range(len(cases))] == list(cases.values())
+    assert [found[i]["text"] for i in range(len(cases))] == list(cases.values())
 
 
 def test_secrets():
