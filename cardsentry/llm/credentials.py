@@ -47,7 +47,7 @@ _FOLLOWERS = {
 _PAIRS = {a + b for a, others in _FOLLOWERS.items() for b in others}
 _RUN = re.compile(r"[a-z]+|[0-9]+")
 
-_GAIN = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
+_GAIN = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 2)]
 
 
 def highest_entropy(text: str, window: int = WINDOW) -> float:

@@ -307,6 +307,7 @@ def test_random_strings_of_every_kind_are_secrets_and_words_are_not():
         assert sum(credentials.find_secrets(f"see {t} there") == [(4, 3, 35)] for t in drawn) >= 196
     harmless = "getElementsByTagName2 covid-19-vaccine-rollout-2021 2024-01-10/2024-02-11 /usr/local/lib/python3/site-packages donaudampfschifffahrt"
     assert credentials.find_secrets(harmless) == []
+    assert credentials.find_secrets("=" * 40 + "\n" + "z" * 40 + " " + "-" * 21) == []
 
 
 def test_sliding_entropy_equals_a_fresh_count():
