@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm import benchmarks, credentials, licences, lines, mixing, personal, quality, rules, similarity, urls
+from cardsentry.llm import benchmarks, credentials, licences, lines, mixing, passages, personal, quality, rules, similarity, urls
 from cardsentry.llm.labels import held_out
 
 
@@ -104,3 +104,16 @@ def _digest(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
         F.sha2(personal.spans_as_text(spans, *kinds), 256).alias("base_sha256"),
         personal.spans_as_text(spans).alias("spans"),
     )
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the strings of 100 bytes that came before."""
+    found = passages.drop_repeated_strings(read(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
