@@ -73,7 +73,7 @@ KINDS = (
     Kind(
         "email",
         "@",
-        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]++)++",
         "true",
         0.9,
         "mail|contact|write",
@@ -115,9 +115,29 @@ KINDS = (
 #: Kinds that are kept whenever they are confirmed; the others need LEAST_SCORE.
 CERTAIN = ("email", "ip", "card", "phone")
 
+#: Matches whose results are gathered in one array before it joins the others.  Arrays are copied
+#: when they grow, so one array for all matches of a text would take time by their square.
+CHUNK = 128
+
+_MATCH = "struct<start: int, found: string, after: string, link: boolean, told: boolean>"
 _SPAN = "struct<kind: string, start: int, end: int, score: double>"
 
 
+def _passed(items: str, state: str, step: str, result: str, kind: str) -> str:
+    """Pass through an array and gather results, as an SQL expression.
+
+    ``s.a`` is the state and ``x`` the item; ``step`` gives the next state, and ``result`` an
+    array of ``kind`` to add to the others.
+    """
+    chunks = f"""transform(array({items}), z -> transform(
+        sequence(0, (size(z) - 1) div {CHUNK}), c -> slice(z, c * {CHUNK} + 1, {CHUNK})))[0]"""
+    return f"""aggregate({chunks}, named_struct('a', {state}, 'out', cast(array() as array<array<{kind}>>)),
+        (b, chunk) -> aggregate(chunk, named_struct('a', b.a, 'out', cast(array() as array<{kind}>)),
+            (s, x) -> named_struct('a', {step}, 'out', concat(s.out, {result})),
+            r -> named_struct('a', r.a, 'out', concat(b.out, array(r.out)))),
+        b -> flatten(b.out))"""
+
+
 def _spans(text: str, kind: Kind) -> str:
     """The kept spans of one kind, as an SQL expression.
 
@@ -125,35 +145,32 @@ def _spans(text: str, kind: Kind) -> str:
     to each match's place in code points.  One pass forwards looks for words before each
     match, and one backwards for words after it and keeps the spans.
     """
-    before = f"right(concat(a.near, x.before), {CONTEXT})"
-    told_before = f"lower({before}) rlike '{kind.context}' or (a.told and x.link)"
-    told_after = f"(lower(a.near) rlike '{kind.context}' or (a.told and a.link))"
+    told_before = f"lower(right(concat(s.a.near, x.before), {CONTEXT})) rlike '{kind.context}' or (s.a.told and x.link)"
+    told_after = f"(lower(s.a.near) rlike '{kind.context}' or (s.a.told and s.a.link))"
     score = f"double({kind.score} + if(x.told or {told_after}, 0.2, 0))"
     kept = kind.check if kind.name in CERTAIN else f"({kind.check}) and {score} >= {LEAST_SCORE}"
-    match = "struct<start: int, found: string, after: string, link: boolean, told: boolean>"
-    return f"""if({text} rlike r'{kind.hint}', aggregate(
-        reverse(aggregate(
-            zip_with(split({text}, r'{kind.pattern}', -1), regexp_extract_all({text}, r'{kind.pattern}', 0),
-                     (piece, found) -> named_struct(
-                         'gap', length(piece), 'before', right(piece, {CONTEXT}), 'after', left(piece, {CONTEXT}),
-                         'link', length(piece) <= {CONTEXT} and piece rlike r'{_LINK}', 'found', coalesce(found, ''))),
-            named_struct('at', 0, 'near', '', 'told', false, 'matches', cast(array() as array<{match}>)),
-            (a, x) -> named_struct(
-                'at', a.at + x.gap + length(x.found),
-                'near', right(concat(a.near, x.before, x.found), {CONTEXT}),
-                'told', {told_before},
-                'matches', concat(a.matches, array(named_struct(
-                    'start', a.at + x.gap, 'found', x.found, 'after', x.after, 'link', x.link, 'told', {told_before})))),
-            a -> a.matches)),
-        named_struct('near', '', 'told', false, 'link', false, 'spans', cast(array() as array<{_SPAN}>)),
-        (a, x) -> named_struct(
-            'near', left(concat(x.after, x.found, a.near), {CONTEXT}),
-            'told', {told_after},
-            'link', x.link,
-            'spans', if(x.found != '' and {kept},
-                concat(array(named_struct('kind', '{kind.name}', 'start', x.start, 'end', x.start + length(x.found), 'score', least({score}, double(1)))), a.spans),
-                a.spans)),
-        a -> a.spans), cast(array() as array<{_SPAN}>))"""
+    pieces = f"""zip_with(split({text}, r'{kind.pattern}', -1), regexp_extract_all({text}, r'{kind.pattern}', 0),
+        (piece, found) -> named_struct(
+            'gap', length(piece), 'before', right(piece, {CONTEXT}), 'after', left(piece, {CONTEXT}),
+            'link', length(piece) <= {CONTEXT} and piece rlike r'{_LINK}', 'found', coalesce(found, '')))"""
+    placed = _passed(
+        pieces,
+        "named_struct('at', 0, 'near', '', 'told', false)",
+        f"""named_struct('at', s.a.at + x.gap + length(x.found),
+            'near', right(concat(s.a.near, x.before, x.found), {CONTEXT}), 'told', {told_before})""",
+        f"""array(named_struct('start', s.a.at + x.gap, 'found', x.found, 'after', x.after, 'link', x.link, 'told', {told_before}))""",
+        _MATCH,
+    )
+    spans = _passed(
+        f"reverse({placed})",
+        "named_struct('near', '', 'told', false, 'link', false)",
+        f"named_struct('near', left(concat(x.after, x.found, s.a.near), {CONTEXT}), 'told', {told_after}, 'link', x.link)",
+        f"""if(x.found != '' and {kept},
+            array(named_struct('kind', '{kind.name}', 'start', x.start, 'end', x.start + length(x.found), 'score', least({score}, double(1)))),
+            cast(array() as array<{_SPAN}>))""",
+        _SPAN,
+    )
+    return f"if({text} rlike r'{kind.hint}', reverse({spans}), cast(array() as array<{_SPAN}>))"
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
