@@ -20,8 +20,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3, 1, 2)
 #: Parts of a source in which running sums are taken; a source may hold most of the table.
 PARTS = 512
-#: Slots that one row of a source unfolds into before it is dealt to other tasks.
-SLOTS = 4096
+#: Slots that one row of a source unfolds into, and slots that a task makes, whatever their number.
+SLOTS, TASK_SLOTS = 4096, 1 << 16
 ROUNDS = 12
 
 
@@ -157,7 +157,10 @@ def _slots(targets: DataFrame, block_words: int, shard_blocks: int, seed: int) -
         .withColumn("shards", F.ceil(total / shard_blocks))
         .where("slots > 0")
     )
-    runs = sources.withColumn("run", F.explode(F.expr(f"sequence(0, (slots - 1) div {SLOTS})"))).repartition("source_no", "run")
+    # These few rows say nothing of the slots they unfold into, so the number of tasks is set here.
+    tasks = 1 + (sources.agg(F.sum("slots")).first()[0] or 0) // TASK_SLOTS
+    runs = sources.withColumn("run", F.explode(F.expr(f"sequence(0, (slots - 1) div {SLOTS})")))
+    runs = runs.repartition(tasks, "source_no", "run")
     number = F.explode(F.expr(f"sequence(run * {SLOTS}, least(slots, (run + 1) * {SLOTS}) - 1)"))
     key = [F.lit(seed), F.col("source_no"), F.col("pass")]
     return (
@@ -176,12 +179,16 @@ def _slots(targets: DataFrame, block_words: int, shard_blocks: int, seed: int) -
 def mixed_texts(docs: DataFrame, **options: int) -> DataFrame:
     """Return the mix with its words: the columns of ``mix`` and ``text``, joined by spaces.
 
-    Rows that repeat a ``doc_id`` are taken as one document, whichever comes first.
+    Rows that repeat a ``doc_id`` are taken as one document, with the text whose hash is the
+    smallest; those without a ``doc_id`` too.
     """
-    pieces = mix(text_sizes(docs), **options)
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string"), F.col("text").cast("string").alias("text"))
+    version = F.xxhash64("text").alias("version")
+    first = F.min(F.struct(version, "source", n_words(F.col("text")).alias("size"))).alias("first")
+    pieces = mix(materialize(docs.groupBy("doc_id").agg(first).select("doc_id", "first.source", "first.size")), **options)
     columns = [F.col(c) for c in ("shard", "slot", "start", "first_word", "n_words", "source_size", "target")]
-    wanted = pieces.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("pieces"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    wanted = pieces.groupBy(F.col("doc_id").alias("wanted_id")).agg(F.collect_list(F.struct(*columns)).alias("pieces"))
+    texts = docs.groupBy("doc_id").agg(F.min(F.struct(version, "text")).alias("first")).select("doc_id", "first.text")
     # The lambda holds the words of a text once for all of its pieces.
     cut = F.transform(
         F.array(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))),
@@ -191,7 +198,7 @@ def mixed_texts(docs: DataFrame, **options: int) -> DataFrame:
         ),
     )
     return (
-        texts.join(wanted, "doc_id")
+        texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id")))
         .select("doc_id", F.explode(F.get(cut, F.lit(0))).alias("found"))
         .select("found.piece.shard", "found.piece.slot", "found.piece.start", "doc_id", "found.piece.first_word", "found.piece.n_words", "found.piece.source_size", "found.piece.target", "found.text")
     )
