@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,23 +73,27 @@ def _through_trie(found: DataFrame, column: str) -> DataFrame:
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs of nodes of each word, cut at every place and with every letter left out."""
     for batch in batches:
-        columns = (batch[c].to_pylist() for c in ("word", "number", "n"))
-        for word, number, n, heads, tails in zip(*columns, batch["word_path"], batch["drow_path"], strict=True):
-            heads, tails = heads.values.to_numpy(), tails.values.to_numpy()[::-1]
-            letters = np.frombuffer(word.encode("utf-32-le"), np.uint32)
-            kinds = np.full(len(letters), LEFT_OUT, np.int8)
-            kinds[:-1][letters[1:] == letters[:-1]] = LEFT_OUT_EARLY
-            size = 2 * len(word) + 1
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate([heads, heads[:-1]])),
-                    pa.array(np.concatenate([tails, tails[1:]])),
-                    pa.array(np.full(size, number)),
-                    pa.array(np.full(size, n)),
-                    pa.array(np.concatenate([np.full(len(word) + 1, CUT, np.int8), kinds])),
-                ],
-                ["head", "tail", "number", "n", "kind"],
-            )
+        ways = [batch[c].flatten().to_numpy() for c in ("word_path", "drow_path")]
+        sizes = pc.list_value_length(batch["word_path"]).to_numpy().astype(np.int64)
+        letters = np.frombuffer("\0".join([*batch["word"].to_pylist(), ""]).encode("utf-32-le"), np.uint32)
+        # A word of n letters has n + 1 nodes in each trie, and as many letters with the end mark.
+        rows = np.repeat(np.arange(len(sizes)), sizes)
+        ends = np.cumsum(sizes)
+        mirrored = (2 * ends - sizes)[rows] - 1 - np.arange(len(rows))
+        inner = np.flatnonzero(letters != 0)
+        early = letters[inner] == letters[inner + 1]
+        heads, tails = ways[0], ways[1][mirrored]
+        every = np.concatenate([rows, rows[inner]])
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(np.concatenate([heads, heads[inner]])),
+                pa.array(np.concatenate([tails, tails[inner + 1]])),
+                batch["number"].take(pa.array(every)),
+                batch["n"].take(pa.array(every)),
+                pa.array(np.concatenate([np.full(len(rows), CUT, np.int8), np.where(early, LEFT_OUT_EARLY, LEFT_OUT).astype(np.int8)])),
+            ],
+            ["head", "tail", "number", "n", "kind"],
+        )
 
 
 def neighbours(vocabulary: DataFrame) -> DataFrame:
