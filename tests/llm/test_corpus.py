@@ -286,6 +286,59 @@ def test_personal_data_spans(spark):
     assert [found[i]["text"] for i in range(len(cases))] == list(cases.values())
 
 
+def test_personal_data_of_long_texts_and_lists(spark):
+    # Addresses are made up for the test.
+    texts = ["a@b" + ".c" * 50_000, " ".join(f"u{i}@b.co" for i in range(50_000)), "x " * 50_000 + "10.0.0.1"]
+    found = by_id(personal.personal_spans(table(spark, texts)))
+    assert [(s["start"], s["end"]) for s in found[0]["spans"]] == [(0, 100_003)]
+    places = [(m.start(), m.end()) for m in re.finditer(r"\S+", texts[1])]
+    assert [(s["start"], s["end"]) for s in found[1]["spans"]] == places
+    assert [(s["kind"], s["start"], s["end"]) for s in found[2]["spans"]] == [("ip", 100_000, 100_008)]
+
+
+def certain_spans(text):
+    """The spans that need no proof, by plain search."""
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+    found = []
+    for rank, (kind, pattern) in enumerate(patterns.items()):
+        for match in re.finditer(pattern, text):
+            digits = [int(d) for d in re.sub("[^0-9]", "", match[0])]
+            luhn = sum(d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(reversed(digits))) % 10 == 0
+            good = {
+                "email": True,
+                "ip": kind != "ip" or all(int(part) < 256 for part in match[0].split(".")),
+                "card": 14 <= len(digits) <= 19 and luhn,
+                "phone": 10 <= len(digits) <= 15,
+            }
+            if good[kind]:
+                found.append((match.start(), rank, kind, match.end()))
+    return [(kind, start, end) for start, _, kind, end in sorted(found)]
+
+
+def test_certain_personal_data_equals_a_plain_search(spark):
+    # Strings of the characters that such data consists of, drawn for the test.
+    rng = random.Random(8)
+    parts = ["4111 1111 1111 1111", "10.1.2.3", "+49 30 1234567", "a.b@c.de", "@", ".", "-", " ", "+", "7", "12", "x", "é", "\U0001f600"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 60))) for _ in range(400)]
+    found = by_id(personal.personal_spans(table(spark, texts)))
+    for i, text_ in enumerate(texts):
+        assert [(s["kind"], s["start"], s["end"]) for s in found[i]["spans"] if s["kind"] in personal.CERTAIN] == certain_spans(text_), text_
+
+
+def test_mixed_texts_count_a_repeated_document_once(spark):
+    rows = [(1, "a b c d e f", "s"), (1, "a b c d e f", "s"), (1, "g h", "t"), (2, "k l m n", "s"), (None, "o p", "s"), (None, "o p", "s")]
+    mixed = mixing.mixed_texts(spark.createDataFrame(rows, "doc_id long, text string, source string"), block_words=2).collect()
+    targets = {(r["source_size"], r["target"]) for r in mixed}
+    assert sum(r["n_words"] for r in mixed) == sum(round(t) for _, t in targets)
+    assert all(len(r["text"].split()) == r["n_words"] for r in mixed)
+    assert {r["doc_id"] for r in mixed} == {1, 2, None}
+
+
 def test_secrets():
     # Keys and passwords are made up for the test.
     def found(t):
