@@ -1,8 +1,8 @@
 """Key and reference checks.
 
 ``key_violations`` reports key values that are null or repeated (counts come from a
-hash aggregate with map-side combining); ``assert_keys`` raises before a write when a
-loaded key would be violated; ``orphans`` lists child rows whose non-null reference
+hash aggregate with map-side combining); ``assert_none`` raises before a write when there
+are any; ``orphans`` lists child rows whose non-null reference
 has no parent (a left anti join).
 """
 
@@ -34,21 +34,19 @@ def key_violations(df: DataFrame, key: Column, scope: Column | None = None) -> D
     )
 
 
-def assert_keys(df: DataFrame, keys: list[str], what: str) -> None:
-    """Raise ``KeyViolation`` when ``keys`` are null or repeated in ``df``."""
-    any_null = None
-    for k in keys:
-        cond = F.col(k).isNull()
-        any_null = cond if any_null is None else any_null | cond
-    bad = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(any_null | (F.col("_n") > 1))
-        .limit(1)
-        .collect()
+def repeated_in_first_place(rows: DataFrame, key: Column, lines: str, scope: str) -> DataFrame:
+    """Violations of rows that were grouped by ``key``, from the ``lines`` counted before that."""
+    return rows.where(key.isNull() | (F.col(lines) > 1)).select(
+        F.lit(scope).alias("scope"), key.alias("key_value"), F.col(lines).alias("occurrences")
     )
-    if bad:
-        raise KeyViolation(f"{what}: key {keys} violated by {bad[0].asDict()}")
+
+
+def assert_none(violations: DataFrame) -> None:
+    """Raise ``KeyViolation`` with the first few violations if there are any."""
+    found = violations.limit(5).collect()
+    if found:
+        named = "; ".join(f"{r['scope']}: key {r['key_value']} occurs {r['occurrences']} times" for r in found)
+        raise KeyViolation(named)
 
 
 def orphans(

@@ -21,11 +21,22 @@ from pyspark.sql import functions as F
 
 
 def first_versions(
-    df: DataFrame, keys: list[str], order: Column, values: list[str]
+    df: DataFrame, keys: list[str], order: Column, values: list[str], lines: str | None = None
 ) -> DataFrame:
-    """One row per key with the ``values`` of the row that is first by ``order``."""
-    picked = F.min_by(F.struct(*[F.col(v) for v in values]), order).alias("_v")
-    return df.groupBy(*keys).agg(picked).select(*keys, *[F.col("_v." + v).alias(v) for v in values])
+    """One row per key with the ``values`` of the row that is first by ``order``.
+
+    ``lines`` names a column for how many rows of the key share that first place.
+    """
+    value = F.struct(*[F.col(v) for v in values])
+    if lines is None:
+        found = df.groupBy(*keys).agg(F.min_by(value, order).alias("_v"))
+    else:
+        # Keys hardly repeat, so rows are dealt by key once and both groupings stay in place.
+        dealt = df.select(*keys, order.alias("_o"), value.alias("_v")).repartition(*keys)
+        places = dealt.groupBy(*keys, "_o").agg(F.count(F.lit(1)).alias(lines), F.first("_v").alias("_v"))
+        first = places.groupBy(*keys).agg(F.min_by(F.struct(lines, "_v"), F.col("_o")).alias("_f"))
+        found = first.select(*keys, F.col("_f")[lines].alias(lines), F.col("_f._v").alias("_v"))
+    return found.select(*keys, *[F.col("_v." + v).alias(v) for v in values], *([lines] if lines else []))
 
 
 def new_rows(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:

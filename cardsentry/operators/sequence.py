@@ -1,24 +1,15 @@
-"""Per-card look-back over the whole history, safe for very busy cards.
-
-The rules need, for every transaction, values of the same card's previous rows in
-card order (time, then id), and sometimes the row's position.  A plain
-``Window.partitionBy(card)`` would put every row of one card in a single task, and
-one corporate card can hold a large share of all rows.  ``look_back`` finds the hot
-keys first and splits only their histories into short time chunks:
-
-0. Keys with more than ``hot_rows`` rows are hot.  Their table comes from a count that
-   is combined before the shuffle, and a join marks their rows, so any number of keys
-   can be hot; every other key is one chunk.  Without hot keys the plan is a single
-   plain window.
-1. Within each (key, chunk) a window computes positions and look-backs of up to
-   ``depth`` rows, and marks the chunk's last ``depth`` rows (its tail).
-2. The tails of hot keys, at most ``depth`` rows per chunk, are windowed per key
-   to give each chunk the ``depth`` rows just before it and the number of rows in
-   earlier chunks.  A hot key has at most ``depth`` rows per chunk here however
-   busy it is, so this stage is bounded by the time span, not the row count.
-3. Each row takes look-backs from its own chunk where they exist and from the
-   chunk's predecessor rows otherwise.  The join back is on (key, chunk), the
-   partitioning step 1 already has, so the big side is not shuffled again.
+"""Per-card look-back over the whole history, safe for any card.
+
+The rules need, for every transaction, values of the same card's previous rows in card
+order (time, then id), and sometimes the row's position.  A window per card would put every
+row of one card in a single task, and one corporate card can hold a large share of all rows.
+``look_back`` therefore orders the whole table:
+
+1. Rows are dealt to range partitions over (card, time, id), so a card with many rows lies
+   in several, even if all of them fall into one minute.
+2. Each partition looks back within itself, in one pass over its sorted rows.
+3. One row for each partition keeps its last few rows and how far its last card has got.
+   Handed to the next partition, it completes that one's first rows.
 
 The result equals ``lag(c, k)`` / ``row_number()`` over
 ``partitionBy(card).orderBy(time asc nulls last, tiebreak)``.
@@ -26,14 +17,90 @@ The result equals ``lag(c, k)`` / ``row_number()`` over
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from cardsentry.functions.timeparse import minute_index
-from cardsentry.operators.lineage import materialize
+from collections.abc import Iterator
 
-# Chunk index for rows without a time: after every real chunk.
-_LAST_CHUNK = 2**62
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _same_as_before(keys: pa.ChunkedArray) -> np.ndarray:
+    """Whether each key but the first equals the one before; null equals null."""
+    if len(keys) < 2:
+        return np.zeros(0, bool)
+    now, before = keys.slice(1), keys.slice(0, len(keys) - 1)
+    equal = pc.fill_null(pc.equal(now, before), False)
+    return pc.or_(equal, pc.and_(pc.is_null(now), pc.is_null(before))).to_numpy()
+
+
+def _run_places(keys: pa.ChunkedArray, first: int) -> np.ndarray:
+    """Each row's place in its run of equal keys; the first row has place ``first``."""
+    rows = np.arange(len(keys))
+    heads = np.zeros(len(keys), np.int64)
+    changed = np.flatnonzero(~_same_as_before(keys)) + 1
+    heads[changed] = changed
+    heads = np.maximum.accumulate(heads)
+    return rows - heads + np.where(heads == 0, first, 0)
+
+
+def _looking_back(key: str, carry: dict[str, int], depth: int):
+    """Add each row's look-backs within its sorted partition, and its place there."""
+
+    def looked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, seen, first, recent = TaskContext.get().partitionId(), 0, 0, None
+        for batch in batches:
+            if not len(batch):
+                continue
+            table = pa.Table.from_batches([batch] if recent is None else [*recent.to_batches(), batch])
+            old = len(table) - len(batch)
+            place = _run_places(table[key], first)
+            rows = np.arange(old, len(table))
+            columns = [
+                table[c].take(pa.array(rows - k, mask=(place[old:] < k) | (rows < k))).combine_chunks()
+                for c in carry
+                for k in range(1, carry[c] + 1)
+            ]
+            at = np.minimum(np.arange(seen, seen + len(batch)), depth)
+            columns += [pa.array(np.full(len(batch), part, np.int32)), pa.array(at.astype(np.int32)), pa.array(place[old:] + 1)]
+            names = [f"{c}_{k}" for c in carry for k in range(1, carry[c] + 1)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *names, "_part", "_at", "_place"])
+            start = max(0, len(table) - depth)
+            recent, first, seen = table.slice(start), int(place[start]), seen + len(batch)
+
+    return looked
+
+
+def _last_rows(key: str, tiebreak: str, kept: list[str], depth: int):
+    """One row for a partition: its first id, its last rows, and the rows of its last key."""
+
+    def last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent, head, place = None, None, 0
+        for batch in batches:
+            if not len(batch):
+                continue
+            head = batch[tiebreak].slice(0, 1) if head is None else head
+            table = pa.Table.from_batches([batch] if recent is None else [*recent.to_batches(), batch])
+            places = _run_places(table[key], place)
+            start = max(0, len(table) - depth)
+            recent, place, length = table.slice(start), int(places[start]), int(places[-1]) + 1
+        if recent is not None:
+            rows = recent.select(kept).combine_chunks().to_struct_array()
+            rows = rows.combine_chunks() if isinstance(rows, pa.ChunkedArray) else rows
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([TaskContext.get().partitionId()], pa.int32()),
+                    head,
+                    pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
+                    pa.array([length]),
+                ],
+                ["_to", "_first", "_rows", "_length"],
+            )
+
+    return last
 
 
 def look_back(
@@ -44,93 +111,55 @@ def look_back(
     time: str = "trans_date",
     tiebreak: str = "trans_id",
     with_position: bool = False,
-    chunk_minutes: int = 1,
-    hot_rows: int = 100_000,
-    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``{c}_{k}``: column ``c`` of the row ``k`` places earlier in key order.
 
     ``carry`` maps each column to its look-back depth.  With ``with_position`` a
     ``rn`` column (position from 1 in key order) is added too.  Null keys form one
-    group; null times sort last.  ``keys`` may give the key column of ``df`` from a
-    simpler plan, to count by.
+    group; null times sort last.
     """
-    depth = max(carry.values()) if carry else 1
-    cols = list(carry)
-    counts = (df if keys is None else keys).groupBy(F.col(key).alias("_key")).count()
-    hot = materialize(counts.where(F.col("count") > hot_rows).select("_key", F.lit(True).alias("_hot")))
-    if hot.isEmpty():
-        return _plain_look_back(df, carry, key, time, tiebreak, with_position)
-
-    marked = df.join(hot, df[key].eqNullSafe(hot["_key"]), "left").drop("_key")
-    bucket = F.coalesce(
-        F.floor(minute_index(F.col(time)) / F.lit(chunk_minutes)).cast("long"),
-        F.lit(_LAST_CHUNK),
-    )
-    base = (
-        marked.withColumn("_g", F.struct(F.col(key).alias("k")))
-        .withColumn("_hot", F.coalesce("_hot", F.lit(False)))
-        .withColumn("_c", F.when(F.col("_hot"), bucket).otherwise(F.lit(0).cast("long")))
+    depth = max(carry.values(), default=1)
+    order = [F.asc(key), F.asc_nulls_last(time), F.asc(tiebreak)]
+    # A number of partitions that is asked for stays, so both passes below see the same ones.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+
+    names = [(c, k) for c in carry for k in range(1, carry[c] + 1)]
+    added = [T.StructField(f"{c}_{k}", df.schema[c].dataType) for c, k in names]
+    places = [T.StructField("_part", T.IntegerType()), T.StructField("_at", T.IntegerType()), T.StructField("_place", T.LongType())]
+    rows = dealt.mapInArrow(_looking_back(key, carry, depth), T.StructType([*df.schema.fields, *added, *places]))
+
+    kept = [key, *(c for c in carry if c != key)]
+    last = T.StructType(
+        [
+            T.StructField("_to", T.IntegerType()),
+            T.StructField("_first", df.schema[tiebreak].dataType),
+            T.StructField("_rows", T.ArrayType(T.StructType([T.StructField(c, df.schema[c].dataType) for c in kept]))),
+            T.StructField("_length", T.LongType()),
+        ]
     )
-
-    w1 = Window.partitionBy("_g", "_c").orderBy(F.asc_nulls_last(time), F.asc(tiebreak))
-    level1 = base.select(
-        "*",
-        F.row_number().over(w1).alias("_pos"),
-        *[F.lag(c, k).over(w1).alias(f"_l_{c}_{k}") for c in cols for k in range(1, carry[c] + 1)],
-        F.lead(F.lit(1), depth).over(w1).isNull().alias("_tail"),
-        F.lead(F.lit(1), 1).over(w1).isNull().alias("_last"),
+    # One row for each partition, so these windows and the broadcast are small at any scale.
+    in_order = Window.orderBy("_to")
+    edges = dealt.mapInArrow(_last_rows(key, tiebreak, kept, depth), last).withColumn("_last", F.element_at("_rows", -1)[key])
+    so_far = F.sum("_length").over(Window.partitionBy("_last").orderBy("_to"))
+    edges = edges.withColumn("_so_far", so_far).select(
+        "_to",
+        "_first",
+        F.flatten(F.collect_list("_rows").over(in_order.rowsBetween(-depth, -1))).alias("_before"),
+        F.lag("_so_far").over(in_order).alias("_so_far"),
     )
 
-    w2 = Window.partitionBy("_g").orderBy("_c", "_pos")
-    before = Window.partitionBy("_g").orderBy("_c", "_pos").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    prev_chunk = F.lag("_c", 1).over(w2)
-    boundary = level1.where(F.col("_tail") & F.col("_hot")).select(
-        "_g",
-        "_c",
-        (prev_chunk.isNull() | (prev_chunk != F.col("_c"))).alias("_first_tail"),
-        *[F.lag(c, k).over(w2).alias(f"_b_{c}_{k}") for c in cols for k in range(1, carry[c] + 1)],
-        *(
-            [
-                F.coalesce(
-                    F.sum(F.when(F.col("_last"), F.col("_pos"))).over(before), F.lit(0)
-                ).alias("_base")
-            ]
-            if with_position
-            else []
-        ),
-    ).where("_first_tail").drop("_first_tail")
-
-    joined = level1.join(boundary, ["_g", "_c"], "left")
-    outputs = []
-    for c in cols:
-        for k in range(1, carry[c] + 1):
-            value = F.when(F.col("_pos") > k, F.col(f"_l_{c}_{k}"))
-            for p in range(1, k + 1):
-                value = value.when(F.col("_pos") == p, F.col(f"_b_{c}_{k - p + 1}"))
-            outputs.append(value.alias(f"{c}_{k}"))
-    if with_position:
-        outputs.append(
-            (F.coalesce(F.col("_base"), F.lit(0)) + F.col("_pos")).cast("long").alias("rn")
-        )
-    return joined.select(*[F.col(c) for c in df.columns], *outputs)
+    joined = rows.join(F.broadcast(edges), F.col("_part") == F.col("_to"))
+    moved = (F.col("_at") == 0) & ~F.col("_first").eqNullSafe(F.col(tiebreak))
+    at = F.when(moved, F.raise_error(F.lit("the partitions changed between two passes"))).otherwise(F.col("_at"))
 
+    def before(k: int | None) -> Column:
+        """The row ``k`` places earlier if it lies in an earlier partition and has the same key."""
+        row = F.get("_before", F.size("_before") - (F.lit(k) - at if k else F.lit(1)))
+        return F.when(row.isNotNull() & row[key].eqNullSafe(F.col(key)), row)
 
-def _plain_look_back(
-    df: DataFrame,
-    carry: dict[str, int],
-    key: str,
-    time: str,
-    tiebreak: str,
-    with_position: bool,
-) -> DataFrame:
-    """Single-window look-back, used when no key is hot."""
-    w = Window.partitionBy(key).orderBy(F.asc_nulls_last(time), F.asc(tiebreak))
-    outputs = [
-        F.lag(c, k).over(w).alias(f"{c}_{k}") for c in carry for k in range(1, carry[c] + 1)
-    ]
+    outputs = [F.when(at >= k, F.col(f"{c}_{k}")).otherwise(before(k)[c]).alias(f"{c}_{k}") for c, k in names]
     if with_position:
-        outputs.append(F.row_number().over(w).cast("long").alias("rn"))
-    return df.select("*", *outputs)
+        earlier = F.when(before(None).isNotNull(), F.col("_so_far")).otherwise(F.lit(0))
+        outputs.append((F.col("_place") + earlier).alias("rn"))
+    return joined.select(*df.columns, *outputs)

@@ -4,14 +4,15 @@
 and the streaming ingestion.  For the deliveries not yet in the ledger it:
 
 1. judges every file whole (``operators.validate``) against the facts already
-   loaded, and quarantines rejected files and their failing lines;
+   loaded, checks the keys of what is to be stored and of the master tables, and
+   quarantines rejected files and their failing lines;
 2. appends new transaction ids (first version wins) to the day-partitioned fact
-   and new (passport, day) pairs to the blacklist fact, after a key check;
+   and new (passport, day) pairs to the blacklist fact;
 3. applies terminal listings in order to the dimension and writes it as a new
    snapshot, logging every insert and change;
 4. upserts the per-feed load marks and replaces the staging tables;
-5. evaluates the four rules over the whole history and appends the hits not
-   reported before (same time, passport and rule);
+5. evaluates the four rules over the whole history of every card that the run can have
+   changed, and appends the hits not reported before (same time, passport and rule);
 6. records the consumed deliveries in the ledger, last of all, so a crash before that
    point repeats the run: ids stored by files that the ledger lacks don't count as
    known, and nothing is stored twice.
@@ -29,13 +30,17 @@ from collections.abc import Callable
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsentry.operators.checks import assert_none, key_violations, repeated_in_first_place
+from cardsentry.operators.enrich import OWNER_COLUMNS, complete_owners
 from cardsentry.operators.lineage import materialize
 from cardsentry.operators.merges import new_rows, upsert
 from cardsentry.operators.rules import report_rows, rule_hits, unreported
+from cardsentry.plans.analytics import master_key_violations
 from cardsentry.plans.loads import Backlog
 from cardsentry.plans.warehouse import Warehouse
 from cardsentry.schemas import KINDS, REPORT
@@ -80,6 +85,26 @@ def pending_deliveries(wh: Warehouse, files: DataFrame) -> DataFrame:
     return files.where(F.col("file_date").isNotNull()).join(done, "file_id", "left_anti")
 
 
+def _loaded_key_violations(backlog: Backlog, transactions: DataFrame | None, kinds: set[str], with_report: bool) -> DataFrame:
+    """Null or repeated keys of the rows to be stored and of the tables that the report joins.
+
+    A transaction id is repeated if the file that brings it has more than one line for it; a
+    terminal if a listing has it with different values.  Repeated blacklist entries are one.
+    """
+    found = []
+    if transactions is not None:
+        found.append(repeated_in_first_place(transactions, F.col("trans_id"), "n_lines", "fact_transactions"))
+        if with_report:
+            feeds = backlog.feeds
+            found.append(master_key_violations(feeds.bank_clients, feeds.bank_accounts, feeds.bank_cards))
+    if "terminals" in kinds:
+        found.append(key_violations(backlog.terminal_listings(), F.col("terminal_id"), F.concat(F.lit("dim_terminals, file "), "file_id")))
+    if "passport_blacklist" in kinds:
+        pair = F.concat("passport_num", F.lit("|"), F.col("entry_dt").cast("string"))
+        found.append(key_violations(backlog.blacklist_rows(), pair, F.lit("fact_blacklist")))
+    return reduce(DataFrame.unionByName, found)
+
+
 def write_staging(wh: Warehouse, backlog: Backlog, kinds: set[str]) -> None:
     """Leave each staging table holding its feed's last accepted file of this run."""
     last = backlog.last_accepted_files()
@@ -97,6 +122,40 @@ def write_staging(wh: Warehouse, backlog: Backlog, kinds: set[str]) -> None:
         )
 
 
+def owner_marks(owners: DataFrame) -> DataFrame:
+    """One number for each card that changes with anything the rules read of its owner."""
+    return complete_owners(owners).select("card_num", F.xxhash64(*(F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in OWNER_COLUMNS)).alias("mark"))
+
+
+def cards_to_judge(
+    wh: Warehouse, owners: DataFrame, files: DataFrame, backlog: Backlog, *, dedupe: bool = False
+) -> DataFrame | None:
+    """Cards that may have hits the report lacks, or None if all may.
+
+    Hits follow from a card's own transactions, the cities of their terminals, and the card's
+    owner and blacklist entries.  So a card matters if ``files`` brought it a transaction, if
+    it was used at a terminal that they changed, if they list its owner's passport, or if its
+    master data differ from those of the last report.  Hits without a passport are reported on
+    every run unless ``dedupe`` is set.  When files were loaded without a report, or none was
+    ever made, all cards matter.
+    """
+    missed = wh.read("ledger").join(wh.read("reported_files"), "file_id", "left_anti")
+    if not wh.has_snapshot("reported_owners") or not missed.isEmpty():
+        return None
+    fact, owned = wh.fact(), complete_owners(owners)
+    changed = wh.read("terminal_changes").join(files.select("file_id"), "file_id", "left_semi").select(F.col("terminal_id").alias("terminal"))
+    listed = backlog.blacklist_rows().select("passport_num")
+    found = [
+        backlog.accepted_lines().select("card_num"),
+        fact.select("card_num", "terminal").join(changed.distinct(), "terminal", "left_semi").select("card_num"),
+        owned.join(listed, "passport_num", "left_semi").select("card_num"),
+        owner_marks(owners).join(wh.read_snapshot("reported_owners"), ["card_num", "mark"], "left_anti").select("card_num"),
+    ]
+    if not dedupe:
+        found.append(owned.where(F.col("passport_num").isNull()).select("card_num"))
+    return reduce(DataFrame.unionByName, found).distinct()
+
+
 def build_report(
     spark: SparkSession,
     wh: Warehouse,
@@ -104,22 +163,28 @@ def build_report(
     report_dt: str,
     run_id: str,
     *,
+    files: DataFrame,
+    backlog: Backlog,
     dedupe: bool = False,
     labels: dict[str, str] | None = None,
 ) -> DataFrame:
     """Append the rule hits not reported before; returns the appended rows.
 
+    ``files`` and their ``backlog`` are what the warehouse took in since the last report.
     With ``dedupe`` each (transaction, rule) gives one row and the guard against
     earlier rows is null-safe, so a hit with a null passport is reported once.  ``labels``
-    stand for the rules' codes; a warehouse should keep to one set of them, since hits
-    reported under another label count as new.
+    stand for the rules' codes; a warehouse should keep to one set of them.
     """
     owners = owner_view(feeds.bank_cards, feeds.bank_accounts, feeds.bank_clients)
-    hits = rule_hits(wh.fact(), wh.dimension(), owners, wh.blacklist())
+    cards = cards_to_judge(wh, owners, files, backlog, dedupe=dedupe)
+    fact = wh.fact() if cards is None else wh.fact().join(materialize(cards), "card_num", "left_semi")
+    hits = rule_hits(fact, wh.dimension(), owners, wh.blacklist())
     rows = unreported(
         report_rows(hits, ts_literal(report_dt), dedupe=dedupe, labels=labels), wh.report(), null_safe=dedupe
     )
     wh.append("report", rows.withColumn("run_id", F.lit(run_id)))
+    wh.write_snapshot("reported_owners", owner_marks(owners))
+    wh.append_once("reported_files", files.select("file_id"))
     return wh.report_of_run(run_id)
 
 
@@ -162,6 +227,15 @@ def process_deliveries(
     present = {(r["kind"], r["accepted"]) for r in verdicts.select("kind", "accepted").distinct().collect()}
     accepted_kinds = {k for k, ok in present if ok}
 
+    transactions = None
+    if "transactions" in accepted_kinds:
+        with _step("new transactions"):
+            rows = backlog.fact_rows(with_file=True, lines_column="n_lines").drop("file_date")
+            transactions = materialize(new_rows(wh.fact(), rows, ["trans_id"]))
+    if accepted_kinds:
+        with _step("keys"):
+            assert_none(_loaded_key_violations(backlog, transactions, accepted_kinds, with_report))
+
     if any(not ok for _, ok in present):
         with _step("quarantine"):
             wh.append_once(
@@ -172,10 +246,9 @@ def process_deliveries(
             )
             wh.append_once("quarantine_lines", backlog.quarantined_lines())
 
-    if "transactions" in accepted_kinds:
+    if transactions is not None:
         with _step("fact"):
-            rows = backlog.fact_rows(with_file=True).drop("file_date")
-            wh.append_fact(materialize(new_rows(wh.fact(), rows, ["trans_id"])))
+            wh.append_fact(transactions.drop("n_lines"))
 
     if "passport_blacklist" in accepted_kinds:
         with _step("blacklist"):
@@ -215,7 +288,9 @@ def process_deliveries(
 
     if with_report:
         with _step("report"):
-            report = build_report(spark, wh, feeds, report_dt, run_id, dedupe=dedupe, labels=labels)
+            report = build_report(
+                spark, wh, feeds, report_dt, run_id, files=pending, backlog=backlog, dedupe=dedupe, labels=labels
+            )
     else:
         report = spark.createDataFrame([], REPORT)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.operators.checks import assert_keys
+from cardsentry.operators.checks import assert_none, repeated_in_first_place
 from cardsentry.operators.enrich import (
     blacklist_match as _blacklist_match,
     card_owner as _card_owner,
@@ -48,8 +48,9 @@ def _feeds(spark: SparkSession, data_dir: str) -> FeedTables:
     return FeedTables.load(spark, data_dir)
 
 
-def _state(spark: SparkSession, data_dir: str) -> WarehouseState:
-    return backlog_state(_feeds(spark, data_dir))
+def _state(spark: SparkSession, data_dir: str, *kinds: str) -> WarehouseState:
+    """What the rules read, after loading the transactions and the other feeds named."""
+    return backlog_state(_feeds(spark, data_dir), kinds=("transactions", *kinds))
 
 
 # -- sources ----------------------------------------------------------------------
@@ -284,12 +285,12 @@ def merge_transactions(
     )
     values = ["trans_date", "card_num", "oper_type", "amt", "oper_result", "terminal", "load_dt"]
     target = first_versions(lines.where(before), ["trans_id"], F.col("_okey"), values)
-    batch = first_versions(lines.where(~before), ["trans_id"], F.col("_okey"), values)
+    batch = first_versions(lines.where(~before), ["trans_id"], F.col("_okey"), values, "n_lines")
     wh = Warehouse.scratch(spark, "merge-transactions")
     wh.append_fact(target)
-    inserted = new_rows(wh.fact(), batch, ["trans_id"])
-    assert_keys(inserted, ["trans_id"], "transaction fact")
-    wh.append_fact(inserted)
+    inserted = materialize(new_rows(wh.fact(), batch, ["trans_id"]))
+    assert_none(repeated_in_first_place(inserted, F.col("trans_id"), "n_lines", "fact_transactions"))
+    wh.append_fact(inserted.drop("n_lines"))
     return new_rows(target, wh.fact(), ["trans_id"])
 
 
@@ -364,20 +365,20 @@ def card_owner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def terminal_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact transaction with the current city of its terminal."""
-    st = _state(spark, data_dir)
+    st = _state(spark, data_dir, "terminals")
     return _terminal_lookup(st.fact.select("trans_id", "terminal"), st.dimension)
 
 
 def blacklist_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owned transactions paired with every earlier-or-same-day blacklist entry."""
-    st = _state(spark, data_dir)
+    st = _state(spark, data_dir, "passport_blacklist")
     owned = _card_owner(st.fact.select("trans_id", "card_num", "trans_date"), st.owners)
     return _blacklist_match(owned, st.blacklist)
 
 
 def previous_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time and city of each transaction's predecessor on the same card."""
-    st = _state(spark, data_dir)
+    st = _state(spark, data_dir, "terminals")
     return _previous_transaction(st.fact, st.dimension)
 
 
@@ -393,7 +394,7 @@ def transaction_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions with an unknown card, a broken owner chain or an unknown terminal."""
-    st = _state(spark, data_dir)
+    st = _state(spark, data_dir, "terminals")
     return analytics.orphan_transactions(st.fact, st.dimension, st.owners)
 
 
@@ -401,7 +402,8 @@ def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rule(spark: SparkSession, data_dir: str, code: str, report_dt: str) -> DataFrame:
-    st = _state(spark, data_dir)
+    others = {EVENT_CITY: ("terminals",), EVENT_PASSPORT: ("passport_blacklist",)}
+    st = _state(spark, data_dir, *others.get(code, ()))
     hits = rule_hits(st.fact, st.dimension, st.owners, st.blacklist, rules=(code,))
     return report_rows(hits, ts_literal(report_dt)).where(F.col("event_type") == code)
 
@@ -427,7 +429,7 @@ def rule_amount(spark: SparkSession, data_dir: str, report_dt: str = DEFAULT_REP
 
 
 def _all_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    st = _state(spark, data_dir)
+    st = _state(spark, data_dir, "terminals", "passport_blacklist")
     return rule_hits(st.fact, st.dimension, st.owners, st.blacklist)
 
 
@@ -463,7 +465,7 @@ def report_append(
 
 def city_hop_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every same-card consecutive pair in different cities within an hour."""
-    st = _state(spark, data_dir)
+    st = _state(spark, data_dir, "terminals")
     return analytics.city_hop_pairs(st.fact, st.dimension)
 
 
@@ -489,7 +491,7 @@ def card_velocity(spark: SparkSession, data_dir: str, threshold: int = 5) -> Dat
 
 def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits of the city and amount rules under alternative time limits."""
-    st = _state(spark, data_dir)
+    st = _state(spark, data_dir, "terminals")
     return analytics.threshold_sweep(st.fact, st.dimension, st.owners)
 
 
@@ -528,13 +530,13 @@ def terminal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_cases(spark: SparkSession, data_dir: str, gap_hours: int = 24) -> DataFrame:
     """Each client's flagged transactions as cases, so that one incident is handled once."""
-    st = _state(spark, data_dir)
+    st = _state(spark, data_dir, "terminals", "passport_blacklist")
     return investigations.fraud_cases(rule_hits(st.fact, st.dimension, st.owners, st.blacklist, keep=("amt",)), gap_hours)
 
 
 def compromise_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terminals that later defrauded cards used unusually often beforehand."""
-    st = _state(spark, data_dir)
+    st = _state(spark, data_dir, "terminals")
     return investigations.compromise_points(st.fact, st.dimension)
 
 

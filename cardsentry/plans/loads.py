@@ -100,10 +100,11 @@ class Backlog:
         ids = self.accepted("transactions").select("file_id")
         return self.txn.join(ids, "file_id", "left_semi")
 
-    def fact_rows(self, with_file: bool = False) -> DataFrame:
+    def fact_rows(self, with_file: bool = False, lines_column: str | None = None) -> DataFrame:
         """Transaction fact rows of this backlog (first accepted version of each id).
 
         With ``with_file`` the id and date of the file that brought the id are kept.
+        ``lines_column`` names a column for how many lines that file has for the id.
         """
         lines = self.accepted_lines().select(
             F.col("transaction_id").alias("trans_id"),
@@ -121,7 +122,7 @@ class Backlog:
         values = ["trans_date", "card_num", "oper_type", "amt", "oper_result", "terminal", "load_dt"]
         if with_file:
             values += ["file_id", "file_date"]
-        return first_versions(lines, ["trans_id"], F.col("_okey"), values)
+        return first_versions(lines, ["trans_id"], F.col("_okey"), values, lines_column)
 
     def blacklist_rows(self) -> DataFrame:
         """Blacklist fact rows of this backlog (first accepted file of each pair)."""
@@ -206,9 +207,14 @@ class WarehouseState:
     owners: DataFrame
 
 
-def backlog_state(feeds: FeedTables, backlog: Backlog | None = None) -> WarehouseState:
-    """Warehouse state after loading every valid delivery into empty tables."""
-    backlog = backlog or Backlog.assess(feeds)
+def backlog_state(
+    feeds: FeedTables, backlog: Backlog | None = None, kinds: tuple[str, ...] = KINDS
+) -> WarehouseState:
+    """Warehouse state after loading every valid delivery into empty tables.
+
+    Tables of other feeds than ``kinds`` stay empty, and their deliveries are not read.
+    """
+    backlog = backlog or Backlog.assess(feeds, kinds=kinds)
     dimension, _ = backlog.dimension()
     return WarehouseState(
         fact=materialize(backlog.fact_rows()),

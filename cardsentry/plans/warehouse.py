@@ -26,6 +26,8 @@ APPENDED = {
     "fact_blacklist": (S.FACT_BLACKLIST, []),
     "report": (S.REPORT, ["run_id"]),
     "ledger": (S.LEDGER, []),
+    # Files whose changes a report has taken in.
+    "reported_files": (T.StructType([T.StructField("file_id", T.StringType())]), []),
     "quarantine_files": (S.QUARANTINE_FILES, []),
     "quarantine_lines": (S.QUARANTINE_LINES, []),
     "terminal_changes": (
@@ -46,7 +48,12 @@ APPENDED = {
         [],
     ),
 }
-SNAPSHOTS = {"dim_terminals": S.DIM_TERMINALS, "load_marks": S.LOAD_MARKS}
+SNAPSHOTS = {
+    "dim_terminals": S.DIM_TERMINALS,
+    "load_marks": S.LOAD_MARKS,
+    # What the last report knew of each card's owner.
+    "reported_owners": T.StructType([T.StructField("card_num", T.StringType()), T.StructField("mark", T.LongType())]),
+}
 STAGING = {
     "stg_transactions": S.STG_TRANSACTIONS,
     "stg_terminals": S.STG_TERMINALS,

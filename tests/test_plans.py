@@ -1,4 +1,4 @@
-"""Plan checks: the report reads the fact once, sorts it once, and stays in the JVM."""
+"""Plan checks: the report shuffles the fact once for all rules and reads only what they need."""
 
 from __future__ import annotations
 
@@ -18,7 +18,9 @@ from cardsentry.sources.tables import FeedTables
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The plan that ran, exchanges found in common included."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def test_report_plan_shape(spark, data_root):
@@ -30,8 +32,8 @@ def test_report_plan_shape(spark, data_root):
     plan = _plan(report_rows(hits, F.lit("2024-06-01 00:00:00").cast("timestamp_ntz")))
     fact_scans = [ln for ln in plan.splitlines() if "FileScan parquet" in ln and "trans_id" in ln]
     assert len(fact_scans) == 1, plan
-    windows = [ln for ln in plan.splitlines() if ln.strip().lstrip("+-: ").startswith("Window ")]
-    assert len(windows) == 1, plan
+    dealt = ["ReusedExchange" in ln for ln in plan.splitlines() if "Exchange rangepartitioning" in ln]
+    assert sorted(dealt) == [False, True], plan
     for forbidden in ("NestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
         assert forbidden not in plan, forbidden
     # Only the columns the rules need are read from the fact.
@@ -39,20 +41,20 @@ def test_report_plan_shape(spark, data_root):
     assert "oper_type" not in read_schema and "load_dt" not in read_schema, read_schema
 
 
-def test_split_hot_cards_give_the_same_report(spark, data_root):
-    """Forcing the busiest cards through the chunked plan leaves the report unchanged."""
+def test_the_report_does_not_depend_on_the_number_of_partitions(spark, data_root):
     from collections import Counter
 
     from cardsentry.plans.loads import backlog_state
 
     st = backlog_state(FeedTables.load(spark, os.path.join(data_root, "sf0.001")))
     when = F.lit("2024-06-01 00:00:00").cast("timestamp_ntz")
-
-    def report(hot_rows):
-        hits = rule_hits(st.fact, st.dimension, st.owners, st.blacklist, hot_rows=hot_rows)
-        return Counter(tuple(r) for r in report_rows(hits, when).collect())
-
-    assert report(40) == report(100_000)
+    usual, reports = spark.conf.get("spark.sql.shuffle.partitions"), []
+    for parts in (usual, "3"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        hits = rule_hits(st.fact, st.dimension, st.owners, st.blacklist)
+        reports.append(Counter(tuple(r) for r in report_rows(hits, when).collect()))
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert reports[0] == reports[1] and reports[0]
 
 
 def test_velocity_leaves_out_rows_without_a_card(spark):

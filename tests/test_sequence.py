@@ -1,10 +1,11 @@
-"""Per-card look-back: the chunked plan equals a brute-force sort per card."""
+"""Per-card look-back equals a brute-force sort per card."""
 
 from __future__ import annotations
 
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardsentry.operators.sequence import look_back
@@ -62,27 +63,28 @@ def _check(df, rows, depth):
     assert got == want
 
 
-def test_chunked_equals_brute_force(spark):
-    rows = _rows()
-    df = spark.createDataFrame(rows, SCHEMA)
-    carry = {"amt": 3, "trans_date": 3}
-    chunked = look_back(df, carry, with_position=True, hot_rows=50, chunk_minutes=1)
-    _check(chunked, rows, 3)
-
-
-def test_plain_equals_brute_force(spark):
-    rows = _rows(11)
-    df = spark.createDataFrame(rows, SCHEMA)
-    carry = {"amt": 3, "trans_date": 3}
-    plain = look_back(df, carry, with_position=True)
-    _check(plain, rows, 3)
+def test_look_back_equals_brute_force(spark):
+    for seed in (7, 11):
+        rows = _rows(seed)
+        df = spark.createDataFrame(rows, SCHEMA)
+        _check(look_back(df, {"amt": 3, "trans_date": 3}, with_position=True), rows, 3)
 
 
-def test_chunk_size_does_not_change_result(spark):
-    rows = _rows(3)
+def test_partitions_with_few_rows_hand_them_on(spark):
+    rows = _rows(3)[:11]
     df = spark.createDataFrame(rows, SCHEMA)
-    carry = {"amt": 2, "trans_date": 1}
-    a = {r["trans_id"]: tuple(r) for r in look_back(df, carry, with_position=True, hot_rows=0, chunk_minutes=1).collect()}
-    b = {r["trans_id"]: tuple(r) for r in look_back(df, carry, with_position=True, hot_rows=0, chunk_minutes=37).collect()}
-    c = {r["trans_id"]: tuple(r) for r in look_back(df.repartition(5), carry, with_position=True).collect()}
-    assert a == b == c
+    _check(look_back(df, {"amt": 3, "trans_date": 3}, with_position=True), rows, 3)
+    assert look_back(df.limit(0), {"amt": 3}, with_position=True).count() == 0
+
+
+def test_one_card_in_one_minute_is_split(spark):
+    minute = F.lit("2024-03-01 10:00:00").cast("timestamp_ntz")
+    df = spark.range(200_000).select(
+        F.format_string("%06d", "id").alias("trans_id"), F.lit("K").alias("card_num"), minute.alias("trans_date"), F.col("id").alias("amt")
+    )
+    found = look_back(df, {"amt": 2}, with_position=True)
+    wrong = (F.col("rn") != F.col("amt") + 1) | ~F.col("amt_1").eqNullSafe(F.when(F.col("amt") > 0, F.col("amt") - 1))
+    wrong = wrong | ~F.col("amt_2").eqNullSafe(F.when(F.col("amt") > 1, F.col("amt") - 2))
+    assert found.where(wrong).isEmpty()
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 4 and max(sizes) < 100_000
