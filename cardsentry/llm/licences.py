@@ -11,21 +11,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Sentences in plain form (lower case, words and numbers only) and their names; a star
-#: stands for up to twelve words, such as a holder's name.
+#: How a notice starts that names its licence.
+STATED = (
+    "this/the? project/software/program/library/package/code/work/file/module/repository? is? "
+    "released/licensed/distributed/available/published/provided under the? terms? of? the?"
+)
+#: Sentences in plain form (lower case, words and numbers only) and their names.  A star
+#: stands for up to twelve words, such as a holder's name; a word with a question mark may be
+#: missing, and slashes part words of which any will do.
 SENTENCES = {
-    "released under the mit license": "mit",
-    "licensed under the mit license": "mit",
-    "the mit license": "mit",
-    "the mit license mit": "mit",
-    "this project is licensed under the mit license": "mit",
+    f"{STATED} mit license": "mit",
+    "the? mit license mit?": "mit",
+    "spdx license identifier mit": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions": "mit-grant",
     "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit-notice",
-    "licensed under the apache license version 2 0": "apache-2",
-    "licensed under the apache license version 2 0 the license": "apache-2",
+    f"{STATED} apache license version? 2 0 the? license?": "apache-2",
+    f"{STATED} apache 2 0 license": "apache-2",
+    "apache license version 2 0 january 2004": "apache-2",
+    "spdx license identifier apache 2 0": "apache-2",
     "you may obtain a copy of the license at": "copy-at",
-    "this work is licensed under the gnu general public license version 3": "gpl-3",
-    "licensed under the gnu general public license version 3": "gpl-3",
+    f"{STATED} gnu? general/gpl public? license? version/v? 2 0?": "gpl-2",
+    f"{STATED} gnu? general/gpl public? license? version/v? 3 0?": "gpl-3",
+    f"{STATED} gnu? gplv3 license?": "gpl-3",
+    "gnu general public license version 2 june 1991": "gpl-2",
+    "gnu general public license version 3 29 june 2007": "gpl-3",
+    "spdx license identifier gpl 2 0 only?": "gpl-2",
+    "spdx license identifier gpl 3 0 only?": "gpl-3",
+    "spdx license identifier gpl 2 0 or later": "gpl-2-later",
+    "spdx license identifier gpl 3 0 or later": "gpl-3-later",
+    f"{STATED} mozilla public license version/v? 2 0": "mpl-2",
+    "this source code form is subject to the terms of the mozilla public license v/version 2 0": "mpl-2",
+    "mozilla public license version 2 0": "mpl-2",
+    "spdx license identifier mpl 2 0": "mpl-2",
+    f"{STATED} bsd 3 clause license": "bsd-3",
+    "bsd 3 clause license": "bsd-3",
+    "spdx license identifier bsd 3 clause": "bsd-3",
+    f"{STATED} bsd 2 clause license": "bsd-2",
+    "bsd 2 clause license": "bsd-2",
+    "spdx license identifier bsd 2 clause": "bsd-2",
     "this program is free software": "free-software",
     "you can redistribute it and or modify it under the terms of the gnu general public license": "gpl-terms",
     "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation": "gpl-terms",
@@ -59,6 +82,11 @@ RULES = (
     ("GPL", ("gpl-terms",)),
     ("GPL-2.0", ("gpl-2",)),
     ("GPL-3.0", ("gpl-3",)),
+    ("GPL-2.0-or-later", ("gpl-2-later",)),
+    ("GPL-3.0-or-later", ("gpl-3-later",)),
+    ("MPL-2.0", ("mpl-2",)),
+    ("BSD-3-Clause", ("bsd-3",)),
+    ("BSD-2-Clause", ("bsd-2",)),
     ("Apache-2.0", ("apache-2", "copy-at")),
     ("Apache-2.0", ("apache-2",)),
     ("MIT", ("mit-grant", "mit-notice")),
@@ -71,7 +99,7 @@ RULES = (
 
 
 #: What ends a sentence, besides a line.
-_END = r"[;:!?|]|\.(?![a-z0-9])"
+_END = r"[;!?|]|(?<!identifier):|(?<! v)\.(?![a-z0-9])"
 #: White space, comment marks and punctuation within a line.
 _BETWEEN = r"(?:(?<![^\n])(?:dnl|rem))?[^a-z0-9|\n]+"
 #: Notices have a comma or a semicolon here.
@@ -80,8 +108,14 @@ _EITHER = r"[ \n]{1,3}(?=either[ \n]{1,3}version )"
 
 def _pattern(sentence: str) -> str:
     """A sentence in plain form as a pattern that lets single line feeds stand between words."""
-    words = ["[a-z0-9]+(?:[ |\\n]{1,4}[a-z0-9]+){0,11}?[|]?" if w == "*" else w for w in sentence.split()]
-    return "(?: ?\\n ?| )".join(words)
+    space, found, begun = "(?: ?\\n ?| )", "", False
+    for word in sentence.split():
+        one = "[a-z0-9]+(?:[ |\\n]{1,4}[a-z0-9]+){0,11}?[|]?" if word == "*" else f"(?:{word.rstrip('?').replace('/', '|')})"
+        one = f"{space}{one}" if begun else one
+        if word.endswith("?"):
+            one = f"(?:{one})?" if begun else f"(?:{one}{space})?"
+        found, begun = found + one, begun or not word.endswith("?")
+    return found
 
 
 def sentence_names(text: Column, sentences: dict[str, str]) -> Column:
@@ -106,7 +140,7 @@ def licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules: tupl
     sentences follow each other, and uses them up for later rules.  Null and empty texts,
     and those without a known sentence, have empty lists.
     """
-    anchors = "|".join(sorted({max(s.split(), key=len) for s in sentences}))
+    anchors = "|".join(sorted({max((w for w in s.split() if w.isalpha()), key=len) for s in sentences}))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     names = F.when(F.lower(text).rlike(anchors), sentence_names(text, sentences)).otherwise(F.array().cast("array<string>"))
     found = docs.select("doc_id", names.alias("sentences")).withColumn("left", F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" ")))

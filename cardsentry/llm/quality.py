@@ -96,20 +96,17 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0] / scale), float(beta[1] - beta[0] * x.mean() / scale)
 
 
-def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 4000, most_chars: int = 4096) -> QualityModel:
+def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 2000) -> QualityModel:
     """Learn from the ``text`` of ``docs`` and the ``quality`` (1 good, 0 bad) in ``labels``.
 
-    Both have ``doc_id``.  The model is fitted on a sample of bounded size: at most
-    ``most_rows`` texts of each class, and of each text at most ``most_chars`` characters,
-    from a place that a hash of the id picks.  Rows without text or label are left out.  If a
-    class has fewer than two texts, every text gets the share of good labels.
+    Both have ``doc_id``.  The model is fitted on the whole texts of at most ``most_rows``
+    documents of each class.  Rows without text or label are left out.  If a class has fewer
+    than two texts, every text gets the share of good labels.
     """
-    place = F.xxhash64("doc_id")
-    start = F.pmod(F.shiftright(place, 7), F.greatest(F.length("text") - most_chars, F.lit(0)) + 1).cast("int") + 1
     rows = (
         labelled_sample(docs, labels, [F.col("quality") == 1, F.col("quality") == 0], most_rows)
         .where("length(text) > 0")
-        .select(place.alias("place"), "quality", F.substring("text", start, F.lit(most_chars)).alias("text"))
+        .select(F.xxhash64("doc_id").alias("place"), "quality", "text")
         .collect()
     )
     sample = {k: [r["text"] for r in sorted(rows) if r["quality"] == k] for k in (0, 1)}

@@ -35,12 +35,17 @@ FRAGMENT = 2048
 
 
 def band_shape(similarity: float) -> tuple[int, int]:
-    """Number and length of the min-hash bands that find pairs of this similarity."""
-    shape = (1, 1)
+    """Number and length of the min-hash bands that find pairs of this similarity.
+
+    Below about 5 % so many hashes would be needed that it raises ``ValueError``.
+    """
+    shape = None
     for rows in range(1, 33):
         bands = max(1, math.ceil(math.log(MISS) / math.log1p(-min(similarity**rows, 1 - 1e-12))))
         if bands * rows <= MOST_HASHES:
             shape = (bands, rows)
+    if shape is None:
+        raise ValueError(f"no {MOST_HASHES} min-hashes find all pairs with a similarity of {similarity}")
     return shape
 
 

@@ -266,6 +266,28 @@ def test_licence_notices_are_found_in_wrapped_comments(spark):
     assert [found[i]["licences"] for i in range(len(texts) + 1)] == [[name] for name in notices for _ in range(5)] + [[]]
 
 
+def test_common_licence_statements(spark):
+    notices = {
+        "Distributed under the MIT License. See LICENSE for more information.": "MIT",
+        "This project is licensed under the terms of the MIT license.": "MIT",
+        "// SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": "GPL-2.0-or-later",
+        "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0.": "MPL-2.0",
+        "GNU GENERAL PUBLIC LICENSE\n    Version 3, 29 June 2007": "GPL-3.0",
+        "The software is released under the BSD 3-Clause License.": "BSD-3-Clause",
+        "Licensed under the Apache License 2.0": "Apache-2.0",
+        "Released under the GPL v3.": "GPL-3.0",
+    }
+    others = ["They commit to no license. MIT is a school.", "This project is not licensed under the MIT license.", "identifier: mit"]
+    found = by_id(licences.licences(table(spark, [*notices, *others])))
+    assert [found[i]["licences"] for i in range(len(found))] == [[n] for n in notices.values()] + [[]] * 3
+
+
+def test_a_similarity_too_low_to_search_for_is_refused():
+    with pytest.raises(ValueError):
+        similarity.band_shape(0.02)
+
+
 def test_personal_data_spans(spark):
     # Numbers and addresses are made up for the test.
     cases = {
