@@ -13,7 +13,7 @@ from cardsentry.operators.merges import first_versions
 from cardsentry.plans.daily import process_deliveries
 from cardsentry.plans.loads import Backlog
 from cardsentry.plans.warehouse import Warehouse
-from tests.test_golden import DAY1, _deliveries, _feeds
+from test_golden import DAY1, _deliveries, _feeds
 
 
 def stopped(spark, feeds, **options):
