@@ -32,6 +32,8 @@ SENTENCES = {
     "you may obtain a copy of the license at": "copy-at",
     f"{STATED} gnu? general/gpl public? license? version/v? 2 0?": "gpl-2",
     f"{STATED} gnu? general/gpl public? license? version/v? 3 0?": "gpl-3",
+    f"{STATED} gnu? general/gpl public? license? v2": "gpl-2",
+    f"{STATED} gnu? general/gpl public? license? v3": "gpl-3",
     f"{STATED} gnu? gplv3 license?": "gpl-3",
     "gnu general public license version 2 june 1991": "gpl-2",
     "gnu general public license version 3 29 june 2007": "gpl-3",
