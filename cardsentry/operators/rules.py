@@ -51,15 +51,16 @@ def card_context(
     city: bool = True,
     amount: bool = True,
     with_ids: bool = False,
+    also: dict[str, int] | None = None,
 ) -> DataFrame:
     """Fact rows with terminal city, the card's previous rows and elapsed seconds.
 
     Adds ``terminal_city`` and, as needed, ``trans_date_k``, ``terminal_city_1``,
     ``amt_k``, ``oper_result_k`` (k = 1..3), ``trans_id_k`` (``with_ids``), and the
     exact elapsed seconds ``city_gap`` (from the previous row) and ``amount_span``
-    (from the third previous row).
+    (from the third previous row).  ``also`` names more fact columns to look back on, with depths.
     """
-    rows = fact.select(*FACT_RULE_COLUMNS)
+    rows = fact.select(*FACT_RULE_COLUMNS, *(c for c in also or {} if c not in FACT_RULE_COLUMNS))
     carry: dict[str, int] = {}
     if city:
         rows = terminal_lookup(rows, dimension)
@@ -68,6 +69,7 @@ def card_context(
         carry.update({"trans_date": 3, "amt": 3, "oper_result": 3})
     if with_ids:
         carry["trans_id"] = 3 if amount else 1
+    carry.update(also or {})
     ctx = look_back(rows, carry)
     now = epoch_seconds(F.col("trans_date"))
     if city:
@@ -77,12 +79,12 @@ def card_context(
     return ctx
 
 
-def city_hop(minutes: int = CITY_LIMIT_MINUTES) -> Column:
-    """City rule on a ``card_context`` row."""
+def city_hop(minutes: int = CITY_LIMIT_MINUTES, city: str = "terminal_city") -> Column:
+    """City rule on a ``card_context`` row; ``city`` names the column that holds the city."""
     cond = (
-        F.col("terminal_city").isNotNull()
-        & F.col("terminal_city_1").isNotNull()
-        & (F.col("terminal_city") != F.col("terminal_city_1"))
+        F.col(city).isNotNull()
+        & F.col(f"{city}_1").isNotNull()
+        & (F.col(city) != F.col(f"{city}_1"))
         & (F.col("city_gap") <= F.lit(minutes * 60))
     )
     return F.coalesce(cond, F.lit(False))

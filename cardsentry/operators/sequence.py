@@ -7,9 +7,10 @@ row of one card in a single task, and one corporate card can hold a large share
 
 1. Rows are dealt to range partitions over (card, time, id), so a card with many rows lies
    in several, even if all of them fall into one minute.
-2. Each partition looks back within itself, in one pass over its sorted rows.
-3. One row for each partition keeps its last few rows and how far its last card has got.
-   Handed to the next partition, it completes that one's first rows.
+2. Each partition looks back within itself, in one pass over its sorted rows, and ends with
+   one row more that keeps its last few rows and how far its last card has got.
+3. All this is stored once, so that what follows sees the same partitions.  The rows kept are
+   handed to the next partition and complete that one's first rows.
 
 The result equals ``lag(c, k)`` / ``row_number()`` over
 ``partitionBy(card).orderBy(time asc nulls last, tiebreak)``.
@@ -26,6 +27,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
+
+from cardsentry.operators.lineage import materialize
 
 
 def _same_as_before(keys: pa.ChunkedArray) -> np.ndarray:
@@ -47,8 +51,14 @@ def _run_places(keys: pa.ChunkedArray, first: int) -> np.ndarray:
     return rows - heads + np.where(heads == 0, first, 0)
 
 
-def _looking_back(key: str, carry: dict[str, int], depth: int):
-    """Add each row's look-backs within its sorted partition, and its place there."""
+def _looking_back(key: str, carry: dict[str, int], depth: int, edge: pa.StructType):
+    """Add each row's look-backs within its sorted partition, and its place there.
+
+    A last row without values holds the partition's ``_edge``: its last rows, and how many
+    rows its last key has.
+    """
+    names = [f"{c}_{k}" for c in carry for k in range(1, carry[c] + 1)]
+    places = ["_part", "_at", "_place", "_edge"]
 
     def looked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen, first, recent = TaskContext.get().partitionId(), 0, 0, None
@@ -66,41 +76,18 @@ def _looking_back(key: str, carry: dict[str, int], depth: int):
             ]
             at = np.minimum(np.arange(seen, seen + len(batch)), depth)
             columns += [pa.array(np.full(len(batch), part, np.int32)), pa.array(at.astype(np.int32)), pa.array(place[old:] + 1)]
-            names = [f"{c}_{k}" for c in carry for k in range(1, carry[c] + 1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *names, "_part", "_at", "_place"])
-            start = max(0, len(table) - depth)
-            recent, first, seen = table.slice(start), int(place[start]), seen + len(batch)
-
-    return looked
-
-
-def _last_rows(key: str, tiebreak: str, kept: list[str], depth: int):
-    """One row for a partition: its first id, its last rows, and the rows of its last key."""
-
-    def last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        recent, head, place = None, None, 0
-        for batch in batches:
-            if not len(batch):
-                continue
-            head = batch[tiebreak].slice(0, 1) if head is None else head
-            table = pa.Table.from_batches([batch] if recent is None else [*recent.to_batches(), batch])
-            places = _run_places(table[key], place)
+            columns.append(pa.nulls(len(batch), edge))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *names, *places])
             start = max(0, len(table) - depth)
-            recent, place, length = table.slice(start), int(places[start]), int(places[-1]) + 1
+            recent, first, length, seen = table.slice(start), int(place[start]), int(place[-1]) + 1, seen + len(batch)
         if recent is not None:
-            rows = recent.select(kept).combine_chunks().to_struct_array()
-            rows = rows.combine_chunks() if isinstance(rows, pa.ChunkedArray) else rows
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([TaskContext.get().partitionId()], pa.int32()),
-                    head,
-                    pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
-                    pa.array([length]),
-                ],
-                ["_to", "_first", "_rows", "_length"],
-            )
+            kept = [f.name for f in edge.field("rows").type.value_type]
+            last = pa.array([{"rows": recent.select(kept).to_pylist(), "length": length}], edge)
+            types = [*recent.schema.types, *(recent.schema.field(c).type for c in carry for _ in range(carry[c]))]
+            ends = [*(pa.nulls(1, t) for t in types), pa.array([part], pa.int32()), pa.nulls(1, pa.int32()), pa.nulls(1, pa.int64()), last]
+            yield pa.RecordBatch.from_arrays(ends, [*recent.schema.names, *names, *places])
 
-    return last
+    return looked
 
 
 def look_back(
@@ -120,38 +107,41 @@ def look_back(
     """
     depth = max(carry.values(), default=1)
     order = [F.asc(key), F.asc_nulls_last(time), F.asc(tiebreak)]
-    # A number of partitions that is asked for stays, so both passes below see the same ones.
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-
     names = [(c, k) for c in carry for k in range(1, carry[c] + 1)]
-    added = [T.StructField(f"{c}_{k}", df.schema[c].dataType) for c, k in names]
-    places = [T.StructField("_part", T.IntegerType()), T.StructField("_at", T.IntegerType()), T.StructField("_place", T.LongType())]
-    rows = dealt.mapInArrow(_looking_back(key, carry, depth), T.StructType([*df.schema.fields, *added, *places]))
-
     kept = [key, *(c for c in carry if c != key)]
-    last = T.StructType(
+    edge = T.StructType(
+        [
+            T.StructField("rows", T.ArrayType(T.StructType([T.StructField(c, df.schema[c].dataType) for c in kept]))),
+            T.StructField("length", T.LongType()),
+        ]
+    )
+    schema = T.StructType(
         [
-            T.StructField("_to", T.IntegerType()),
-            T.StructField("_first", df.schema[tiebreak].dataType),
-            T.StructField("_rows", T.ArrayType(T.StructType([T.StructField(c, df.schema[c].dataType) for c in kept]))),
-            T.StructField("_length", T.LongType()),
+            *(T.StructField(f.name, f.dataType) for f in df.schema),
+            *(T.StructField(f"{c}_{k}", df.schema[c].dataType) for c, k in names),
+            T.StructField("_part", T.IntegerType()),
+            T.StructField("_at", T.IntegerType()),
+            T.StructField("_place", T.LongType()),
+            T.StructField("_edge", edge),
         ]
     )
+    # A number that is asked for stays, so a card is split even where all rows would fit one task.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    stored = materialize(dealt.mapInArrow(_looking_back(key, carry, depth, to_arrow_type(edge)), schema))
+
     # One row for each partition, so these windows and the broadcast are small at any scale.
     in_order = Window.orderBy("_to")
-    edges = dealt.mapInArrow(_last_rows(key, tiebreak, kept, depth), last).withColumn("_last", F.element_at("_rows", -1)[key])
-    so_far = F.sum("_length").over(Window.partitionBy("_last").orderBy("_to"))
+    edges = stored.where("_edge is not null").select(F.col("_part").alias("_to"), "_edge.*")
+    edges = edges.withColumn("_last", F.element_at("rows", -1)[key])
+    so_far = F.sum("length").over(Window.partitionBy("_last").orderBy("_to"))
     edges = edges.withColumn("_so_far", so_far).select(
         "_to",
-        "_first",
-        F.flatten(F.collect_list("_rows").over(in_order.rowsBetween(-depth, -1))).alias("_before"),
+        F.flatten(F.collect_list("rows").over(in_order.rowsBetween(-depth, -1))).alias("_before"),
         F.lag("_so_far").over(in_order).alias("_so_far"),
     )
-
-    joined = rows.join(F.broadcast(edges), F.col("_part") == F.col("_to"))
-    moved = (F.col("_at") == 0) & ~F.col("_first").eqNullSafe(F.col(tiebreak))
-    at = F.when(moved, F.raise_error(F.lit("the partitions changed between two passes"))).otherwise(F.col("_at"))
+    joined = stored.where("_edge is null").join(F.broadcast(edges), F.col("_part") == F.col("_to"))
+    at = F.col("_at")
 
     def before(k: int | None) -> Column:
         """The row ``k`` places earlier if it lies in an earlier partition and has the same key."""

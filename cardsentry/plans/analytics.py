@@ -263,3 +263,26 @@ __all__ = [
     "threshold_sweep",
     "transaction_corrections",
 ]
+
+
+def stored_records(fact: DataFrame, blacklist: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The records of the three stores in one shape, for comparing whole warehouses."""
+
+    def records(store: str, rows: DataFrame, key: str, at: str, stamped: str, amt: Column, *texts: str) -> DataFrame:
+        return rows.select(
+            F.lit(store).alias("store"),
+            F.col(key).alias("id"),
+            F.col(at).cast("timestamp_ntz").alias("at"),
+            F.col(stamped).alias("stamped"),
+            amt.cast("decimal(18,2)").alias("amt"),
+            F.array(*texts).cast("array<string>").alias("texts"),
+        )
+
+    none = F.lit(None)
+    return (
+        records("transactions", fact, "trans_id", "trans_date", "load_dt", F.col("amt"), "card_num", "oper_type", "oper_result", "terminal")
+        .unionByName(records("blacklist", blacklist, "passport_num", "entry_dt", "load_dt", none))
+        .unionByName(
+            records("terminals", dimension, "terminal_id", "create_dt", "update_dt", none, "terminal_type", "terminal_city", "terminal_address")
+        )
+    )

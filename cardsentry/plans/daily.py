@@ -30,7 +30,7 @@ from collections.abc import Callable
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,10 +54,12 @@ log = logging.getLogger(__name__)
 
 
 @contextmanager
-def _step(name: str):
+def _timed(name: str, after_step: Callable[[str], None] | None):
     start = time.monotonic()
     yield
     log.info("%s took %.2fs", name, time.monotonic() - start)
+    if after_step is not None:
+        after_step(name)
 
 
 def ts_literal(value: str) -> Column:
@@ -201,14 +203,17 @@ def process_deliveries(
     by_delivery: bool = False,
     labels: dict[str, str] | None = None,
     before_ledger: Callable[[RunOutcome], None] | None = None,
+    after_step: Callable[[str], None] | None = None,
 ) -> RunOutcome:
     """Load the pending deliveries among ``files`` (default: all) and build the report.
 
     ``by_delivery`` applies the files in arrival order rather than processing
     order, as a stream of deliveries does.  ``labels`` stand for the rules' codes in the
     report.  ``before_ledger`` is called with the outcome
-    while a stop would still repeat the run.
+    while a stop would still repeat the run.  ``after_step`` is called with the name of each
+    step that is done; an error raised there stops the run.
     """
+    _step = partial(_timed, after_step=after_step)
     run_id = uuid.uuid4().hex
     if files is None:
         files = classify_deliveries(feeds.inbox_files)

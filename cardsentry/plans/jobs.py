@@ -28,8 +28,9 @@ from cardsentry.operators.validate import validate_reference_files as _validate_
 from cardsentry.operators.validate import validate_transaction_files as _validate_transactions
 from cardsentry.plans import analytics, investigations
 from cardsentry.plans.daily import DEFAULT_REPORT_DT, process_deliveries, ts_literal, write_staging
+from cardsentry.plans.drills import run_after_break
 from cardsentry.plans.loads import TERMINAL_ATTRS, Backlog, WarehouseState, backlog_state
-from cardsentry.plans.replay import replay_report
+from cardsentry.plans.replay import replay_report, report_differences
 from cardsentry.plans.warehouse import Warehouse
 from cardsentry.schemas import EVENT_AMOUNT, EVENT_CITY, EVENT_CONTRACT, EVENT_PASSPORT, KINDS
 from cardsentry.sources.feeds import blacklist_lines, terminal_lines, transaction_lines
@@ -257,6 +258,21 @@ def daily_replay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_report(spark, wh, _feeds(spark, data_dir))
 
 
+def replay_report_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits that daily runs report more or less often than a single run would, and why."""
+    return report_differences(_feeds(spark, data_dir))
+
+
+def interrupted_run(spark: SparkSession, data_dir: str, step: str = "fact") -> DataFrame:
+    """A recovery drill: what a warehouse holds after a run that broke off and was run again.
+
+    The first run stops once ``step`` is done.  Returns the records of all three stores.
+    """
+    wh, feeds = Warehouse.scratch(spark, "interrupted"), _feeds(spark, data_dir)
+    run_after_break(spark, wh, feeds, step)
+    return analytics.stored_records(wh.fact(), wh.blacklist(), wh.dimension())
+
+
 # -- merges -----------------------------------------------------------------------
 
 
@@ -548,6 +564,23 @@ def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return investigations.correction_impact(backlog.accepted_lines(), st.fact, st.dimension, st.owners, st.blacklist)
 
 
+def hit_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions, dates and delivered files that prove each fraud hit."""
+    feeds = _feeds(spark, data_dir)
+    backlog = Backlog.assess(feeds)
+    fact, entries = materialize(backlog.fact_rows(with_file=True)), backlog.blacklist_rows(with_file=True)
+    owners = owner_view(feeds.bank_cards, feeds.bank_accounts, feeds.bank_clients)
+    return investigations.hit_evidence(fact, backlog.dimension()[0], owners, entries, backlog.terminal_listings())
+
+
+def moved_terminal_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City hits that are false, or missed, because a terminal moved after the transaction."""
+    feeds = _feeds(spark, data_dir)
+    backlog = Backlog.assess(feeds, kinds=("transactions", "terminals"))
+    owners = owner_view(feeds.bank_cards, feeds.bank_accounts, feeds.bank_clients)
+    return investigations.moved_terminal_hits(materialize(backlog.fact_rows()), owners, backlog.terminal_listings())
+
+
 # -- files as delivered -----------------------------------------------------------
 
 

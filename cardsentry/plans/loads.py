@@ -124,16 +124,22 @@ class Backlog:
             values += ["file_id", "file_date"]
         return first_versions(lines, ["trans_id"], F.col("_okey"), values, lines_column)
 
-    def blacklist_rows(self) -> DataFrame:
-        """Blacklist fact rows of this backlog (first accepted file of each pair)."""
+    def blacklist_rows(self, with_file: bool = False) -> DataFrame:
+        """Blacklist fact rows of this backlog (first accepted file of each pair).
+
+        With ``with_file`` the id and date of that file are kept.
+        """
         ids = self.accepted("passport_blacklist").select("file_id")
         rows = self.blacklist.join(ids, "file_id", "left_semi").select(
             "passport_num",
             "entry_dt",
             F.col("delivered_at").alias("load_dt"),
+            "file_id",
+            "file_date",
             self.key().alias("_okey"),
         )
-        return first_versions(rows, ["passport_num", "entry_dt"], F.col("_okey"), ["load_dt"])
+        values = ["load_dt", "file_id", "file_date"] if with_file else ["load_dt"]
+        return first_versions(rows, ["passport_num", "entry_dt"], F.col("_okey"), values)
 
     def terminal_listings(self) -> DataFrame:
         """One row per (accepted terminal file, terminal) with its values and order."""

@@ -436,3 +436,73 @@ CHECK_FOREIGN_KEY_SQL = (
     "SELECT 'bank_cards', card_num, account_num FROM bank_cards k WHERE account_num IS NOT NULL "
     "AND NOT EXISTS (SELECT 1 FROM bank_accounts a WHERE a.account_num = k.account_num)"
 )
+
+INTERRUPTED_RUN_SQL = WAREHOUSE_CTES + """
+SELECT 'transactions' AS store, trans_id AS id, trans_date AS at, load_dt AS stamped, amt,
+       [card_num, oper_type, oper_result, terminal] AS texts FROM fact
+UNION ALL
+SELECT 'blacklist', passport_num, CAST(entry_dt AS TIMESTAMP), load_dt, NULL, [] FROM bl
+UNION ALL
+SELECT 'terminals', terminal_id, create_dt, update_dt, NULL, [terminal_type, terminal_city, terminal_address] FROM dim
+"""
+
+HIT_EVIDENCE_SQL = WAREHOUSE_CTES + """
+, line AS (
+  SELECT f.*, row_number() OVER (PARTITION BY card_num ORDER BY trans_date ASC NULLS LAST, trans_id) AS rn FROM fact f
+),
+hit AS (
+  SELECT DISTINCT r.trans_id, r.event_type, r.passport, l.card_num, l.rn, CAST(l.trans_date AS DATE) AS day,
+    CASE r.event_type WHEN 'amount' THEN 3 WHEN 'city' THEN 1 ELSE 0 END AS back
+  FROM report r JOIN line l USING (trans_id)
+),
+compared AS (
+  SELECT h.trans_id, h.event_type, l.trans_id AS other, l.rn, l.file_id, l.terminal
+  FROM hit h JOIN line l ON l.card_num = h.card_num AND l.rn BETWEEN h.rn - h.back AND h.rn
+),
+blocked AS (
+  SELECT h.trans_id, h.event_type, min(b.entry_dt) AS blocked_on
+  FROM hit h JOIN bl b ON b.passport_num = h.passport AND b.entry_dt <= h.day AND h.event_type = 'passport' GROUP BY ALL
+),
+proof AS (
+  SELECT trans_id, event_type, file_id FROM compared
+  UNION
+  SELECT k.trans_id, k.event_type, (
+      SELECT arg_min(b.file_id, b.okey) FROM brow b JOIN blv v ON v.file_id = b.file_id AND v.reason IS NULL
+      WHERE b.passport_num = h.passport AND b.entry_dt = k.blocked_on)
+  FROM blocked k JOIN hit h USING (trans_id, event_type)
+  UNION
+  SELECT trans_id, event_type, (SELECT arg_max(file_id, okey) FROM lst WHERE terminal_id = terminal)
+  FROM compared WHERE event_type = 'city'
+)
+SELECT h.trans_id, h.event_type,
+  (SELECT list(other ORDER BY rn) FROM compared c WHERE c.trans_id = h.trans_id AND c.event_type = h.event_type) AS trans_ids,
+  k.blocked_on,
+  CASE WHEN h.event_type = 'passport' AND o.passport_valid_to < h.day THEN o.passport_valid_to
+       WHEN h.event_type = 'contract' THEN o.valid_to END AS expired_on,
+  (SELECT list(file_id ORDER BY file_id) FROM proof p WHERE p.trans_id = h.trans_id AND p.event_type = h.event_type) AS file_ids
+FROM hit h JOIN owned o ON o.trans_id = h.trans_id
+LEFT JOIN blocked k ON k.trans_id = h.trans_id AND k.event_type = h.event_type
+"""
+
+MOVED_TERMINAL_HITS_SQL = WAREHOUSE_CTES + """
+, listed AS (SELECT l.terminal_id, l.terminal_city, l.okey, mo.file_date FROM lst l JOIN mo USING (file_id)),
+placed AS (
+  SELECT f.trans_id, f.card_num, f.trans_date, d.terminal_city AS city_now,
+    (SELECT terminal_city FROM listed l WHERE l.terminal_id = f.terminal
+     ORDER BY l.file_date <= CAST(f.trans_date AS DATE) DESC,
+              CASE WHEN l.file_date <= CAST(f.trans_date AS DATE) THEN l.okey END DESC NULLS LAST, l.okey LIMIT 1) AS city_then
+  FROM fact f LEFT JOIN dim d ON f.terminal = d.terminal_id
+),
+pairs AS (
+  SELECT *, lag(trans_id) OVER w AS prev_trans_id, lag(city_now) OVER w AS prev_city_now, lag(city_then) OVER w AS prev_city_then,
+    trans_date - lag(trans_date) OVER w <= INTERVAL 60 MINUTE AS close
+  FROM placed WINDOW w AS (PARTITION BY card_num ORDER BY trans_date ASC NULLS LAST, trans_id)
+),
+judged AS (
+  SELECT *, coalesce(close AND city_now <> prev_city_now, false) AS hit_now, coalesce(close AND city_then <> prev_city_then, false) AS hit_then
+  FROM pairs
+)
+SELECT trans_id, prev_trans_id, j.card_num, trans_date AS event_dt, CASE WHEN hit_now THEN 'false_alarm' ELSE 'missed' END AS change,
+  prev_city_now, city_now, prev_city_then, city_then
+FROM judged j JOIN own ON own.card_num = j.card_num WHERE hit_now <> hit_then
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.functions.amount import amount_is_valid
 from cardsentry.functions.timeparse import parse_timestamp
+from cardsentry.operators import sequence
 from cardsentry.operators.rules import report_rows, rule_hits
 from cardsentry.plans.analytics import card_velocity
 from cardsentry.plans.daily import process_deliveries
@@ -23,17 +24,20 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def test_report_plan_shape(spark, data_root):
+def test_report_plan_shape(spark, data_root, monkeypatch):
     feeds = FeedTables.load(spark, os.path.join(data_root, "sf0.001"))
     wh = Warehouse.scratch(spark, "plan")
     process_deliveries(spark, wh, feeds, with_report=False)
     owners = owner_view(feeds.bank_cards, feeds.bank_accounts, feeds.bank_clients)
+    # The look-back stores its rows, so the report takes two plans.
+    plans, store = [], sequence.materialize
+    monkeypatch.setattr(sequence, "materialize", lambda df: plans.append(_plan(df)) or store(df))
     hits = rule_hits(wh.fact(), wh.dimension(), owners, wh.blacklist())
-    plan = _plan(report_rows(hits, F.lit("2024-06-01 00:00:00").cast("timestamp_ntz")))
-    fact_scans = [ln for ln in plan.splitlines() if "FileScan parquet" in ln and "trans_id" in ln]
+    plans.append(_plan(report_rows(hits, F.lit("2024-06-01 00:00:00").cast("timestamp_ntz"))))
+    plan = "\n".join(plans)
+    fact_scans = [ln for ln in plan.splitlines() if "FileScan parquet" in ln and "trans_id" in ln and "cardsentry-warehouse" in ln]
     assert len(fact_scans) == 1, plan
-    dealt = ["ReusedExchange" in ln for ln in plan.splitlines() if "Exchange rangepartitioning" in ln]
-    assert sorted(dealt) == [False, True], plan
+    assert plan.count("Exchange rangepartitioning") == 1, plan
     for forbidden in ("NestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
         assert forbidden not in plan, forbidden
     # Only the columns the rules need are read from the fact.
