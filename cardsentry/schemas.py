@@ -144,6 +144,8 @@ QUARANTINE_LINES = T.StructType(
         T.StructField("oper_result", T.StringType()),
         T.StructField("terminal", T.StringType()),
         T.StructField("reason", T.StringType()),
+        # Known for lines of imported histories only.
+        T.StructField("line_no", T.LongType()),
     ]
 )
 

@@ -44,7 +44,12 @@ def first_reason(flags: list[tuple[str, Column]]) -> Column:
 
 
 def transaction_lines(manifest: DataFrame, txn_lines: DataFrame) -> DataFrame:
-    """Lines of transaction deliveries, raw text plus parsed values and line checks.
+    """Checked lines (``check_lines``) of the transaction deliveries in ``manifest``."""
+    return check_lines(txn_lines.join(_files_of_kind(manifest, "transactions"), "file_id"), _FILE_COLUMNS)
+
+
+def check_lines(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Columns ``keep`` of transaction lines, their raw text, parsed values and line checks.
 
     Raw text stays in ``raw_*`` columns.  Parsed columns: transaction_id,
     transaction_date (timestamp_ntz), amount (decimal(18,2)), card_num, oper_type,
@@ -52,13 +57,12 @@ def transaction_lines(manifest: DataFrame, txn_lines: DataFrame) -> DataFrame:
     ``line_reason`` is the first failed line check (bad_id, bad_time, bad_amount,
     too_long) or null.
     """
-    lines = txn_lines.join(_files_of_kind(manifest, "transactions"), "file_id")
     raw = {c: F.col(c) for c in TRANSACTION_FILE_COLUMNS}
     cleaned = {c: blank_to_null(raw[c]) for c in TRANSACTION_FILE_COLUMNS}
     parsed_time = parse_timestamp(cleaned["transaction_date"])
     parsed_amount = parse_amount(raw["amount"])
     out = lines.select(
-        *_FILE_COLUMNS,
+        *keep,
         *[raw[c].alias("raw_" + c) for c in TRANSACTION_FILE_COLUMNS],
         cleaned["transaction_id"].alias("transaction_id"),
         parsed_time.alias("transaction_date"),
