@@ -186,7 +186,8 @@ def build_report(
     )
     wh.append("report", rows.withColumn("run_id", F.lit(run_id)))
     wh.write_snapshot("reported_owners", owner_marks(owners))
-    wh.append_once("reported_files", files.select("file_id"))
+    taken_in = files.select("file_id")
+    wh.append_once("reported_files", taken_in if cards is not None else taken_in.union(wh.read("ledger").select("file_id")).distinct())
     return wh.report_of_run(run_id)
 
 
@@ -257,10 +258,8 @@ def process_deliveries(
 
     if "passport_blacklist" in accepted_kinds:
         with _step("blacklist"):
-            fresh_bl = materialize(
-                new_rows(wh.blacklist(), backlog.blacklist_rows(), ["passport_num", "entry_dt"])
-            )
-            wh.append("fact_blacklist", fresh_bl)
+            entries = backlog.blacklist_rows(with_file=True).drop("file_date")
+            wh.append("fact_blacklist", materialize(new_rows(wh.blacklist(), entries, ["passport_num", "entry_dt"])))
 
     if "terminals" in accepted_kinds:
         with _step("dimension"):

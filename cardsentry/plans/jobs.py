@@ -9,6 +9,8 @@ cut-over date of the merge examples, run time) are keyword arguments.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ from cardsentry.operators.validate import validate_transaction_files as _validat
 from cardsentry.plans import analytics, investigations
 from cardsentry.plans.daily import DEFAULT_REPORT_DT, process_deliveries, ts_literal, write_staging
 from cardsentry.plans.drills import run_after_break
+from cardsentry.plans.withdrawals import withdraw
 from cardsentry.plans.loads import TERMINAL_ATTRS, Backlog, WarehouseState, backlog_state
 from cardsentry.plans.replay import replay_report, report_differences
 from cardsentry.plans.warehouse import Warehouse
@@ -599,6 +602,47 @@ def raw_daily_run(
     return wh.report()
 
 
+def all_centres_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits of one warehouse over all centres, next to those of a warehouse for each group of centres.
+
+    ``found`` is ``joint`` for hits that only the joined data show, ``apart`` for those that
+    they hide, else ``both``.
+    """
+    feeds = _feeds(spark, data_dir)
+    groups = {"listed": feeds, "raw": delivered_feeds(read_table(spark, data_dir, "raw_files"), master_tables(spark, data_dir))}
+    owners = owner_view(feeds.bank_cards, feeds.bank_accounts, feeds.bank_clients)
+    wh = Warehouse.scratch(spark, "all-centres")
+    process_deliveries(spark, wh, FeedTables.joined(groups))
+
+    def hits(fact: DataFrame, dimension: DataFrame, blacklist: DataFrame) -> DataFrame:
+        return investigations.flagged(fact, dimension, owners, blacklist).select("trans_id", "event_type")
+
+    states = [backlog_state(group) for group in groups.values()]
+    apart = reduce(DataFrame.union, [hits(s.fact, s.dimension, s.blacklist) for s in states]).distinct()
+    joint = hits(wh.fact(), wh.dimension(), wh.blacklist())
+    both = joint.withColumn("joint", F.lit(True)).join(apart.withColumn("apart", F.lit(True)), ["trans_id", "event_type"], "full")
+    found = F.when(F.col("apart").isNull(), "joint").when(F.col("joint").isNull(), "apart").otherwise("both")
+    values = wh.fact().select("trans_id", F.col("trans_date").alias("event_dt"), "card_num")
+    return both.join(values, "trans_id", "left").select("trans_id", "event_type", "event_dt", "card_num", found.alias("found"))
+
+
+def withdraw_deliveries(
+    spark: SparkSession, data_dir: str, first_day: str = "2024-05-01", last_day: str = "2024-05-07"
+) -> DataFrame:
+    """The hits that stand, fall or are new once the files of some days are taken back out."""
+    feeds, wh = _feeds(spark, data_dir), Warehouse.scratch(spark, "withdraw")
+    owners = owner_view(feeds.bank_cards, feeds.bank_accounts, feeds.bank_clients)
+    process_deliveries(spark, wh, feeds)
+    before = materialize(investigations.flagged(wh.fact(), wh.dimension(), owners, wh.blacklist()))
+    days = F.col("file_date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+    withdraw(spark, wh, feeds, classify_deliveries(feeds.inbox_files).where(days))
+    after = investigations.flagged(wh.fact(), wh.dimension(), owners, wh.blacklist())
+    keys, values = ["trans_id", "event_type"], F.struct("event_dt", "card_num")
+    both = before.select(*keys, values.alias("old")).join(after.select(*keys, values.alias("now")), keys, "full")
+    status = F.when(F.col("now").isNull(), "falls").when(F.col("old").isNull(), "new").otherwise("stands")
+    return both.select(*keys, F.coalesce("now", "old").alias("v"), status.alias("status")).select(*keys, "v.event_dt", "v.card_num", "status")
+
+
 def read_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every delivered file, decoded from its bytes; unreadable files are set aside."""
     delivered = read_table(spark, data_dir, "raw_files")

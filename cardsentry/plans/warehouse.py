@@ -28,6 +28,8 @@ APPENDED = {
     "ledger": (S.LEDGER, []),
     # Files whose changes a report has taken in.
     "reported_files": (T.StructType([T.StructField("file_id", T.StringType())]), []),
+    # Files whose rows no longer count, and why.
+    "withdrawn_files": (T.StructType([T.StructField("file_id", T.StringType()), T.StructField("reason", T.StringType())]), []),
     "quarantine_files": (S.QUARANTINE_FILES, []),
     "quarantine_lines": (S.QUARANTINE_LINES, []),
     "terminal_changes": (
@@ -124,7 +126,16 @@ class Warehouse:
 
     # -- the transaction fact ----------------------------------------------------
     def fact(self) -> DataFrame:
-        return self.read("fact_transactions")
+        return self._standing("fact_transactions")
+
+    def _standing(self, name: str) -> DataFrame:
+        """The rows of an appended table that no withdrawn file brought."""
+        if not self._exists(self.path("withdrawn_files")) or not self._exists(self.path(name)):
+            return self.read(name)
+        columns = self.read(name).columns
+        schema = self._full_schema(name).add("file_id", T.StringType())
+        rows = self.spark.read.schema(schema).parquet(self.path(name))
+        return rows.join(self.read("withdrawn_files"), "file_id", "left_anti").select(*columns)
 
     def settled_ids(self) -> DataFrame:
         """``trans_id`` of the fact rows whose file is in the ledger.
@@ -136,7 +147,8 @@ class Warehouse:
         if not self._exists(path):
             return self.spark.createDataFrame([], "trans_id string")
         rows = self.spark.read.schema("trans_id string, file_id string").parquet(path)
-        return rows.join(self.read("ledger").select("file_id"), "file_id", "left_semi").select("trans_id")
+        settled = self.read("ledger").select("file_id").join(self.read("withdrawn_files"), "file_id", "left_anti")
+        return rows.join(settled, "file_id", "left_semi").select("trans_id")
 
     def append_once(self, name: str, rows: DataFrame) -> None:
         """Append the rows of files that the table has none of, so a repeated run adds nothing."""
@@ -224,7 +236,7 @@ class Warehouse:
         return self.read_snapshot("load_marks")
 
     def blacklist(self) -> DataFrame:
-        return self.read("fact_blacklist")
+        return self._standing("fact_blacklist")
 
     def report(self) -> DataFrame:
         return self.read("report")

@@ -11,8 +11,10 @@ files, so everything downstream works on either.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FEED_TABLE_NAMES = (
     "inbox_files",
@@ -52,6 +54,23 @@ class FeedTables:
     def load(cls, spark: SparkSession, data_dir: str) -> "FeedTables":
         return cls(**{name: read_table(spark, data_dir, name) for name in FEED_TABLE_NAMES})
 
+    @classmethod
+    def joined(cls, parts: dict[str, "FeedTables"]) -> "FeedTables":
+        """One backlog of several groups of deliveries, with the first group's master data.
+
+        The group's name is added to each ``file_id``, so equal ids stay different files.
+        """
+        marked = [
+            {
+                table: getattr(feeds, table).withColumn("file_id", F.concat_ws(" ", "file_id", F.lit(name)))
+                for table in FEED_TABLE_NAMES
+                if not table.startswith("bank_")
+            }
+            for name, feeds in parts.items()
+        ]
+        together = {table: reduce(DataFrame.unionByName, [m[table] for m in marked]) for table in marked[0]}
+        return replace(next(iter(parts.values())), **together)
+
     def with_inbox(self, inbox_files: DataFrame) -> "FeedTables":
         """The same feeds seen through another delivery listing."""
         return replace(self, inbox_files=inbox_files)
