@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardsentry.operators import sequence
 from cardsentry.operators.sequence import look_back
 
 SCHEMA = T.StructType(
@@ -88,3 +89,16 @@ def test_one_card_in_one_minute_is_split(spark):
     assert found.where(wrong).isEmpty()
     sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) > 4 and max(sizes) < 100_000
+
+
+def test_busy_cards_are_ordered_in_ranges(spark, monkeypatch):
+    for limit in (0, 100):
+        monkeypatch.setattr(sequence, "BUSY_ROWS", limit)
+        for rows in (_rows(7), _rows(3)[:11]):
+            _check(look_back(spark.createDataFrame(rows, SCHEMA), {"amt": 3, "trans_date": 3}, with_position=True), rows, 3)
+
+
+def test_ordinary_cards_are_not_stored_again(spark, capsys):
+    look_back(spark.createDataFrame(_rows(), SCHEMA), {"amt": 1}).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "FileScan" not in plan
