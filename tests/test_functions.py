@@ -107,3 +107,45 @@ def test_conform_binds_by_name_and_rejects_long_text(spark):
     assert [tuple(r) for r in conform(df, schema, {"a": 5}).collect()] == [("xy", 7)]
     with pytest.raises(PySparkException):
         conform(df, schema, {"a": 1}).collect()
+
+
+def test_blank_text(spark):
+    blank = ["", " ", "\t \n", "\r\n", "\x0b\f", "\x85", " \u2028"]
+    full = ["x", " x", "\u00a0", "\x85 ", "\x00", "\x7f", "\u0416"]
+    df = spark.createDataFrame([(t,) for t in [*blank, *full, None]], "v string")
+    kept = {r["v"] for r in df.where(blank_to_null(F.col("v")).isNotNull()).collect()}
+    assert kept == set(full)
+
+
+def test_stored_lines_keep_their_raw_text(spark):
+    from cardsentry.sources.feeds import check_lines, store_lines
+
+    # Made-up lines: a good one, blank fields, and times that are odd or no times.
+    lines = [
+        ("1", "2024-03-01 10:00:00", "1 234,50", "K", "PAY", "SUCCESS", "T"),
+        ("  ", " ", "\t", "", " ", None, " "),
+        ("2", "0000-01-01 00:00:00", "x", "K ", "PAY", "REJECT", "T"),
+        ("3", "0999-01-01 00:00:00", "1e3", " K", "PAY", "REJECT", "T"),
+        ("4", "2024-02-30 00:00:00", "\u0661", "K", "PAY", "REJECT", "T"),
+    ]
+    names = ["transaction_id", "transaction_date", "amount", "card_num", "oper_type", "oper_result", "terminal"]
+    checked = check_lines(spark.createDataFrame(lines, ", ".join(f"{n} string" for n in names)), ())
+    stored = store_lines(checked)
+    assert stored.columns == checked.columns
+    raw = [f"raw_{n}" for n in names]
+    assert {tuple(r) for r in stored.select(raw).collect()} == set(lines)
+    reasons = {r["raw_transaction_id"]: r["line_reason"] for r in stored.select("raw_transaction_id", "line_reason").collect()}
+    assert (reasons["1"], reasons["  "], reasons["2"], reasons["4"]) == (None, "bad_id", "bad_amount", "bad_time")
+
+
+def test_first_versions_of_rare_keys(spark):
+    from cardsentry.operators.merges import first_versions
+
+    rows = [("a", 2, "late"), ("a", 1, "first"), ("b", 5, "only"), ("c", 3, "twice"), ("c", 3, "twice")]
+    df = spark.createDataFrame(rows, "k string, place int, v string")
+    want = {("a", "first", 1), ("b", "only", 1), ("c", "twice", 2)}
+    found = first_versions(df, ["k"], F.col("place"), ["v"], "n", often=False)
+    assert {tuple(r) for r in found.collect()} == want
+    for often in (True, False):
+        found = first_versions(df, ["k"], F.col("place"), ["v"], often=often)
+        assert sorted(tuple(r) for r in found.collect()) == sorted(w[:2] for w in want)
