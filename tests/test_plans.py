@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from cardsentry.functions.amount import amount_is_valid
 from cardsentry.functions.timeparse import parse_timestamp
 from cardsentry.operators import sequence
-from cardsentry.operators.rules import report_rows, rule_hits
+from cardsentry.operators.rules import report_rows, rule_hits, unreported
+from cardsentry.plans import jobs
 from cardsentry.plans.analytics import card_velocity
 from cardsentry.plans.daily import process_deliveries
 from cardsentry.plans.warehouse import Warehouse
@@ -74,3 +75,10 @@ def test_a_trailing_line_break_is_no_part_of_a_value(spark):
         row = texts.select(*(F.concat(c, F.lit(end)).alias(c) for c in texts.columns))
         found = row.select(amount_is_valid(F.col("a")), parse_timestamp(F.col("t")).isNotNull(), F.col("n").rlike(FILE_NAME_PATTERNS["transactions"]))
         assert tuple(found.first()) == (valid,) * 3
+
+
+def test_a_second_report_does_not_judge_again(spark, data_root, monkeypatch):
+    seen = []
+    monkeypatch.setattr(jobs, "unreported", lambda rows, report: seen.append(_plan(rows)) or unreported(rows, report))
+    jobs.report_append(spark, os.path.join(data_root, "sf0.001"))
+    assert len(seen) == 1 and "Window" not in seen[0]
