@@ -149,3 +149,11 @@ def test_first_versions_of_rare_keys(spark):
     for often in (True, False):
         found = first_versions(df, ["k"], F.col("place"), ["v"], often=often)
         assert sorted(tuple(r) for r in found.collect()) == sorted(w[:2] for w in want)
+
+
+def test_first_versions_are_dealt_by_key_once(spark, capsys):
+    from cardsentry.operators.merges import first_versions
+
+    rows = spark.range(9).select((F.col("id") % 4).alias("k"), "id")
+    first_versions(rows, ["k"], F.col("id"), ["id"], "n", often=False).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
