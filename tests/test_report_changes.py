@@ -54,3 +54,23 @@ def test_files_loaded_without_a_report_are_judged_by_the_next(spark, data_root):
     daily.process_deliveries(spark, whole, feeds)
     passport = F.col("passport").isNotNull()
     assert rows(wh.report().where(passport).distinct()) == rows(whole.report().where(passport).distinct())
+
+
+def test_only_few_cards_are_picked_out(spark):
+    def cards(*names):
+        return spark.createDataFrame([(n,) for n in names], "card_num string")
+
+    bank = cards("a", "b", "c", "d")
+    assert daily.are_most_cards(cards("a", "b", "unknown"), bank)
+    assert not daily.are_most_cards(cards("a", "unknown", "other", "third"), bank)
+
+
+def test_a_run_that_brings_most_cards_judges_the_fact_as_it_is(spark, data_root, monkeypatch):
+    feeds = FeedTables.load(spark, os.path.join(data_root, "sf0.001"))
+    files = classify_deliveries(feeds.inbox_files).where("file_date is not null")
+    plans, judge = [], daily.rule_hits
+    monkeypatch.setattr(daily, "rule_hits", lambda fact, *rest: plans.append(fact._jdf.queryExecution().toString()) or judge(fact, *rest))
+    wh = Warehouse.scratch(spark, "most")
+    for end in ("2024-04-10", "2024-07-01"):
+        daily.process_deliveries(spark, wh, feeds, files=files.where(F.col("delivered_at") < end))
+    assert len(plans) == 2 and not any("LeftSemi" in plan for plan in plans)
