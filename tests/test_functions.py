@@ -157,3 +157,17 @@ def test_first_versions_are_dealt_by_key_once(spark, capsys):
     rows = spark.range(9).select((F.col("id") % 4).alias("k"), "id")
     first_versions(rows, ["k"], F.col("id"), ["id"], "n", often=False).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_elapsed_seconds_are_exact(spark):
+    from datetime import datetime
+    from decimal import Decimal
+
+    from cardsentry.functions.timeparse import epoch_seconds
+
+    times = ["0001-01-01 00:00:00", "1969-12-31 23:59:59.25", "1970-01-01 00:00:00", "2024-02-29 12:30:01.000001", "9999-12-31 23:59:59.999999"]
+    df = spark.createDataFrame([(t,) for t in times], "t string")
+    found = {r["t"]: r["s"] for r in df.select("t", epoch_seconds(F.col("t").cast("timestamp_ntz")).alias("s")).collect()}
+    for t in times:
+        since = datetime.fromisoformat(t) - datetime(1970, 1, 1)
+        assert found[t] == Decimal(since.days * 86400 + since.seconds) + Decimal(since.microseconds) / 10**6
